@@ -75,9 +75,14 @@ def words(c: str | Column) -> Column:
 def word_terms(c: str | Column) -> Column:
     """Words followed by every consecutive word pair joined by one space:
     the terms matched against a word list of words and two-word phrases."""
-    w = words(c)
+    return terms_of_words(words(c))
+
+
+def terms_of_words(w: Column) -> Column:
+    """:func:`word_terms` from an already computed word array; pass a column
+    reference so the words are extracted once per row."""
     pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
+        F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))),
         lambda i: F.concat(F.element_at(w, i), F.lit(" "), F.element_at(w, i + 1)),
     )
     pairs = F.when(F.size(w) >= 2, pairs).otherwise(F.array().cast("array<string>"))

@@ -38,48 +38,43 @@ def influence(mentions: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-13, max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank of every node of a directed graph ``edges(src, dst)``.
 
-    Nodes without out-edges spread their score evenly over all nodes; the
-    result sums to 1.  Each iteration is one join of the (cached, src-
-    partitioned) edge table with the current scores and one aggregate by
-    destination; the dangling mass is a single scalar per iteration.
-    Lineage is cut with ``checkpoint()`` every few iterations.
-    Stops when the L1 change falls below ``tol``.
+    Nodes without out-edges spread their score evenly over all nodes and
+    teleports are uniform, so the PageRank vector is proportional to the
+    solution ``y`` of ``y = damping * M y + 1`` (``M`` the column-stochastic
+    link matrix with empty dangling columns); the dangling mass only rescales
+    it.  Iterating that equation needs no global scalar per step: each
+    iteration is one join of the cached, source-partitioned edge table with
+    ``y`` and one aggregate by destination.  Every ``check_every`` iterations
+    lineage is cut with ``checkpoint()`` and the relative L1 change is
+    measured; iteration stops below ``tol``.  The result is ``y`` normalised
+    to sum to 1.
     """
+    checkpoint_root(spark)
     edges = edges.select("src", "dst").distinct()
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-                  .distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node"), F.lit(0.0).alias("score"))
+                  .distinct().checkpoint())
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (edges.join(outdeg, "src")
-                     .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
-                     .repartition("src").persist())
-    nodes = (nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
-                  .select("node", F.col("_deg").isNull().alias("_dangling"))
-                  .repartition("node").persist())
-    checkpoint_root(spark)
-    ranks = nodes.select("node", "_dangling", F.lit(1.0 / n).alias("score"))
-    dangling = nodes.where("_dangling").count() / n
+                     .select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
+                     .repartition("src").checkpoint())
+    y = nodes.select("node", F.lit(1.0).alias("y"))
+    previous = y
     for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-                           .groupBy("dst").agg(F.sum(F.col("_w") * F.col("score")).alias("_in")))
-        new = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                    .select("node", "_dangling",
-                            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        # One pass gives both the change and the next dangling mass.
-        stats = (new.alias("a").join(ranks.alias("b").select("node", F.col("score").alias("_old")), "node")
-                    .agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-                         F.sum(F.when(F.col("_dangling"), F.col("score")).otherwise(0.0)).alias("dangling"))
-                    .first())
-        ranks.unpersist()
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        contrib = (weighted.join(y.select(F.col("node").alias("src"), "y"), "src")
+                           .groupBy("dst").agg(F.sum(F.col("_w") * F.col("y")).alias("_in")))
+        y = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+                  .select("node", (F.lit(1.0) + F.coalesce(F.col("_in"), F.lit(0.0))).alias("y")))
+        if i % check_every and i != max_iter:
+            continue
+        y = y.checkpoint()
+        change = (y.join(previous.withColumnRenamed("y", "_old"), "node")
+                   .agg(F.sum(F.abs(F.col("y") - F.col("_old"))).alias("d"), F.sum("y").alias("t"))
+                   .first())
+        previous = y
+        if not change["t"] or change["d"] / change["t"] < tol:
             break
-    return ranks.select(F.col("node"), "score")
+    total = y.agg(F.sum("y")).first()[0] or 1.0
+    return y.select("node", (F.col("y") / F.lit(total)).alias("score"))

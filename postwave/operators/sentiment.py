@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwave.functions.text import sentences as sentence_array
-from postwave.functions.text import utf16_length, word_terms
+from postwave.functions.text import terms_of_words, utf16_length, words
 from postwave.operators.joins import join_small
 
 UNKNOWN_SCORE = -999
@@ -34,12 +34,17 @@ def valence_class(v: Column) -> Column:
              .cast("int"))
 
 
+def _terms(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """One row per word or word pair of ``text`` (a null row when none)."""
+    with_words = df.select(*keep, words(text).alias("_words"))
+    return with_words.select(*keep, F.explode_outer(terms_of_words(F.col("_words"))).alias("word"))
+
+
 def term_valence(units: DataFrame, text: str, keys: list[str], lexicon: DataFrame) -> DataFrame:
     """Sum of lexicon valences over the words and word pairs of ``text`` per
     unit (``keys``), with ``matched`` occurrences.  Units without a match get
     0 and 0, and units with null text are kept."""
-    terms = units.select(*keys, F.explode_outer(word_terms(text)).alias("word"))
-    joined = join_small(terms, lexicon, "word", "left")
+    joined = join_small(_terms(units, text, keys), lexicon, "word", "left")
     return joined.groupBy(*keys).agg(
         F.coalesce(F.sum("valence"), F.lit(0)).cast("int").alias("valence"),
         F.count("valence").cast("int").alias("matched"))
@@ -57,11 +62,9 @@ def sentence_classes(posts: DataFrame, lexicon: DataFrame, text: str = "text",
     sents = (posts.select(key, explode(sentence_array(text)).alias("pos", "sentence"))
                   .select(key, F.col("pos").cast("int").alias("pos"), "sentence",
                           utf16_length("sentence").alias("length")))
-    terms = sents.select(key, "pos", "sentence", "length",
-                         F.explode_outer(word_terms("sentence")).alias("word"))
+    terms = _terms(sents, "sentence", [key, "pos", "sentence", "length"])
     joined = join_small(terms, lexicon, "word", "left")
-    scored = joined.groupBy(key, "pos").agg(
-        F.first("sentence").alias("sentence"), F.first("length").alias("length"),
+    scored = joined.groupBy(key, "pos", "sentence", "length").agg(
         F.coalesce(F.sum("valence"), F.lit(0)).cast("int").alias("valence"))
     klass = F.when(F.col("sentence").isNotNull(), valence_class(F.col("valence")))
     return scored.select(key, "pos", "sentence", "length",
@@ -82,7 +85,12 @@ def post_sentiment(posts: DataFrame, lexicon: DataFrame, text: str = "text",
     main = class of the longest sentence (the first on a tie); each is -1 for
     a post without sentences.  score buckets weighted.
     """
-    classes = sentence_classes(posts, lexicon, text, key, keep_empty=True)
+    return summarize_classes(sentence_classes(posts, lexicon, text, key, keep_empty=True), key)
+
+
+def summarize_classes(classes: DataFrame, key: str = "status_id") -> DataFrame:
+    """Per-post results from classed sentences ``key, pos, length, class``;
+    a row with null ``class`` stands for a post without sentences."""
     has = F.col("class").isNotNull()
     stats = classes.groupBy(key).agg(
         F.try_divide(F.sum(F.when(has, F.col("class") * F.col("length"))),
