@@ -22,8 +22,10 @@ def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_post_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored post version at the store location ``path``."""
-    return spark.read.schema(schemas.POST_STORE).parquet(path)
+    """Every stored post version at the store location ``path``, in store
+    column order whatever the folder layout (partition columns come last
+    when read from ``day=…/batch_id=…`` folders)."""
+    return spark.read.schema(schemas.POST_STORE).parquet(path).select(*schemas.POST_STORE_COLUMNS)
 
 
 def read_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

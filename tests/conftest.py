@@ -1,11 +1,18 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from postwave.session import build_session
 
 
+# Timestamps collected from Spark are naive local times; pin the process to
+# UTC so that they read as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     folder = tempfile.mkdtemp(prefix="postwave-tests-")
