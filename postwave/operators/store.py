@@ -18,19 +18,22 @@ from postwave.schemas import POST_STORE_COLUMNS
 STORE_KEY = ("date", "user")
 
 
-def current_versions(store: DataFrame, key: tuple[str, ...] = STORE_KEY) -> DataFrame:
+def current_versions(store: DataFrame, key: tuple[str, ...] = STORE_KEY,
+                     columns: list[str] | None = None) -> DataFrame:
     """One row per key: the version with the highest ``batch_id``, then the
     highest ``status_id``.  Exact copies collapse into one.
 
     One shuffle on the key; the partial aggregate keeps one row per key and
     map task, so a key written many times costs no more than once per task.
+    ``columns`` limits the carried columns (key first) so that the Parquet
+    scan reads only what a report needs.
     """
-    value_cols = [c for c in store.columns if c not in key]
+    names = list(columns) if columns else store.columns
+    value_cols = [c for c in names if c not in key]
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]),
                       F.struct(F.col("batch_id"), F.col("status_id")))
     resolved = store.groupBy(*key).agg(latest.alias("_v"))
-    return resolved.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c)
-                             for c in store.columns])
+    return resolved.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c) for c in names])
 
 
 def nonblank(posts: DataFrame, text: str = "text") -> DataFrame:
@@ -38,9 +41,10 @@ def nonblank(posts: DataFrame, text: str = "text") -> DataFrame:
     return posts.where(~is_blank(text))
 
 
-def cleaned_current(store: DataFrame) -> DataFrame:
-    """The report population: current versions with non-blank text."""
-    return nonblank(current_versions(store))
+def cleaned_current(store: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The report population: current versions with non-blank text.
+    ``columns`` (which must include ``text``) limits the carried columns."""
+    return nonblank(current_versions(store, columns=columns))
 
 
 def undated(posts: DataFrame) -> DataFrame:

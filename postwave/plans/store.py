@@ -26,9 +26,12 @@ def post_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.current_versions(store_rows(spark, data_dir))
 
 
-def nonblank_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current posts whose text is not null or blank."""
-    return st.cleaned_current(store_rows(spark, data_dir))
+def nonblank_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current posts whose text is not null or blank (all columns, or the key,
+    ``text`` and ``columns``)."""
+    if columns:
+        columns = list(dict.fromkeys(["date", "user", "text", *columns]))
+    return st.cleaned_current(store_rows(spark, data_dir), columns)
 
 
 def undated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def post_sample(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE) -> Dat
 
 def time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest processing time of the non-blank current posts."""
-    return nonblank_posts(spark, data_dir).agg(
+    return nonblank_posts(spark, data_dir, ["date"]).agg(
         F.min("date").alias("start_time"), F.max("date").alias("end_time"),
         F.count(F.lit(1)).alias("posts"))
 
@@ -56,12 +59,12 @@ def _top_values(posts: DataFrame, column: str, k: int = REPORT_SIZE) -> DataFram
 
 def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 languages with most non-blank current posts."""
-    return _top_values(nonblank_posts(spark, data_dir), "language")
+    return _top_values(nonblank_posts(spark, data_dir, ["language"]), "language")
 
 
 def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 raw device strings with most non-blank current posts."""
-    return _top_values(nonblank_posts(spark, data_dir), "device")
+    return _top_values(nonblank_posts(spark, data_dir, ["device"]), "device")
 
 
 def report_rankings(posts: DataFrame) -> DataFrame:
@@ -76,13 +79,13 @@ def report_rankings(posts: DataFrame) -> DataFrame:
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periodic report's rankings (see :mod:`postwave.plans.report` for
     the runnable report with its sample and printout)."""
-    return report_rankings(nonblank_posts(spark, data_dir))
+    return report_rankings(nonblank_posts(spark, data_dir, ["language", "device"]))
 
 
 def windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per (UTC hour of processing time, dimension, value) for the
     language and device dimensions."""
-    posts = nonblank_posts(spark, data_dir)
+    posts = nonblank_posts(spark, data_dir, ["language", "device"])
     dims = F.explode(F.array(
         F.struct(F.lit("language").alias("dimension"), F.col("language").alias("value")),
         F.struct(F.lit("device").alias("dimension"), F.col("device").alias("value"))))
@@ -99,7 +102,8 @@ def post_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored day of the current store: posts, authors, blank, unknown and
     invalid scores, and the mean of valid scores."""
-    cur = post_store_current(spark, data_dir)
+    cur = st.current_versions(store_rows(spark, data_dir),
+                              columns=["date", "user", "day", "id", "text", "score"])
     valid = F.col("score").between(0, 4)
     return cur.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
