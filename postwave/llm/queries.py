@@ -11,6 +11,7 @@ from postwave.llm.bpe import decode, encode, read_spec
 from postwave.llm.fingerprints import compare_with_edits
 from postwave.llm.language import identify, language_profiles
 from postwave.llm.sharding import shard_rows
+from postwave.llm.similarity_join import near_duplicates
 from postwave.llm.token_files import read_documents, write_token_files
 from postwave.llm.toxicity import toxicity
 from postwave.session import run_folder
@@ -74,3 +75,8 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus as token files in a fresh shared folder, read back document by document."""
     docs = _table(spark, data_dir, "documents")
     return read_documents(spark, write_token_files(docs, tokenizer_file(), run_folder(spark, "token_files"), END_ID))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by word shingles."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
