@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.llm.bpe import decode, encode, read_spec
+from postwave.llm.chat import render_perspectives
+from postwave.llm.decontamination import find_leaks
 from postwave.llm.fingerprints import compare_with_edits
 from postwave.llm.language import identify, language_profiles
+from postwave.llm.quality import quality
 from postwave.llm.sharding import shard_rows
 from postwave.llm.similarity_join import near_duplicates
 from postwave.llm.token_files import read_documents, write_token_files
@@ -80,3 +83,19 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation, rendered from the view of each of its speakers."""
+    return render_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its text and its metadata; a quarter of the labels is held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality(docs, labels.where(_fold(4) != 2)).withColumn("held_out", _fold(4) == 2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark questions, and which."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
