@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.operators.joins import join_small
@@ -73,13 +73,20 @@ def question_windows(items: DataFrame, size: int) -> DataFrame:
                  .select("item_id", "asked_at", "_at.*").where("anchor IS NOT NULL"))
 
 
-def _suspects(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The documents with any anchor word: no other can share a window.
+def _suspects(docs: DataFrame, asked: DataFrame, coverage: float) -> DataFrame:
+    """The documents with a word that no leak can lack.
 
-    It saves most documents the work on templates.  Anchors too many to test
-    in place save nothing, and all documents pass.
+    Of every question the longest anchors are taken until the windows left
+    without one are too few for ``coverage``.  It saves most documents the work
+    on templates; anchors too many to test in place save nothing, and all
+    documents pass.
     """
-    anchors = [row["anchor"] for row in asked.select("anchor").distinct().limit(MOST_ANCHORS + 1).collect()]
+    item = Window.partitionBy("item_id")
+    before = F.sum("n").over(item.orderBy(F.desc(F.length("anchor")), "anchor").rowsBetween(Window.unboundedPreceding, -1))
+    needed = (asked.groupBy("item_id", "anchor").agg(F.count("*").alias("n"))
+                   .withColumn("total", F.sum("n").over(item)).withColumn("before", F.coalesce(before, F.lit(0)))
+                   .where(F.col("before") <= (1 - coverage) * F.col("total")))
+    anchors = [row["anchor"] for row in needed.select("anchor").distinct().limit(MOST_ANCHORS + 1).collect()]
     if len(anchors) > MOST_ANCHORS:
         return docs
     forms = sorted({form for a in anchors for form in (a, a[:1].upper() + a[1:], a.upper())})
@@ -101,7 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     asked = question_windows(items, size)
     totals = asked.groupBy("item_id").agg(F.count_distinct("asked_at").alias("total"))
-    found = (join_small(document_windows(_suspects(docs, asked), size), asked.drop("anchor"), "window")
+    found = (join_small(document_windows(_suspects(docs, asked, coverage), size), asked.drop("anchor"), "window")
              .groupBy("doc_id", "item_id", "asked_at").agg(F.min("place").alias("place"))
              .groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.collect_list(F.struct("asked_at", "place")).alias("at")))
     covered = (join_small(found, totals, "item_id").withColumn("coverage", F.col("hits") / F.col("total"))
