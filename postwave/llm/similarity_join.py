@@ -32,6 +32,7 @@ _OFTEN, _COUNTED = 8, 1 << 24
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
+_TILE_KEYS = ("shingle", "band", "row", "column")
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -205,12 +206,14 @@ def _candidates_between(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
     members = members.join(open_ones.select("shingle", "count"), "shingle").checkpoint()
     if members.isEmpty():
         return members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b"))
-    # sizes that allow a link lie in one band or in two that follow each other
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
+    # sizes that allow a link lie in one band or in two that follow each other;
+    # what fits one tile needs no bands
+    size = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
+    band = F.when(F.col("count") > _TILE, F.array(size, size + 1)).otherwise(F.array(F.lit(0)))
     blocks = (1 + F.floor(F.col("count") / _TILE)).cast("int")
     block = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     tiles = (members.withColumn("block", block).withColumn("blocks", blocks)
-                    .withColumn("band", F.explode(F.array(band, band + 1)))
+                    .withColumn("band", F.explode(band))
                     .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                     .select("shingle", "band", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
                             "set_id", "n", "component"))
@@ -225,16 +228,49 @@ def _candidates_between(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
 
     bitmaps = join_small(docs.select("text").mapInArrow(draw, "set_id long, bits binary"), wanted, "set_id").dropDuplicates(["set_id"])
 
-    def compare(tile: pa.Table) -> pa.Table:
-        key, n, group = (tile.column(c).to_numpy() for c in ("set_id", "n", "component"))
-        bound = most_overlap(n.astype(np.int64), [np.frombuffer(b, np.uint8) for b in tile.column("bits").to_pylist()])
-        total = n[:, None].astype(np.int64) + n[None, :]
-        a, b = np.nonzero((100 * bound >= percent * (total - bound)) & (key[:, None] < key) & (group[:, None] != group)
-                          & (100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n)))
-        return pa.table({"a": key[a], "b": key[b]})
-
-    return (tiles.join(bitmaps, "set_id").groupBy("shingle", "band", "row", "column")
-                 .applyInArrow(compare, "a long, b long").distinct())
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_tiles(batches):
+            key, n, group = (part.column(c).to_numpy() for c in ("set_id", "n", "component"))
+            bits = [np.frombuffer(b, np.uint8) for b in part.column("bits").to_pylist()]
+            edges = _tile_starts(part)
+            left, right = [], []
+            for start, stop in zip(edges, edges[1:]):
+                if stop - start < 2:
+                    continue
+                keys, sizes, own = key[start:stop], n[start:stop].astype(np.int64), group[start:stop]
+                bound = most_overlap(sizes, bits[start:stop])
+                a, b = np.nonzero((100 * bound >= percent * (sizes[:, None] + sizes - bound)) & (keys[:, None] < keys)
+                                  & (own[:, None] != own) & (100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)))
+                left.append(keys[a])
+                right.append(keys[b])
+            if left:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["a", "b"])
+
+    return (tiles.join(bitmaps, "set_id").repartition(*_TILE_KEYS).sortWithinPartitions(*_TILE_KEYS)
+                 .mapInArrow(compare, "a long, b long").distinct())
+
+
+def _tile_starts(part: pa.Table) -> list[int]:
+    """Where each tile's rows begin, and the end of the last."""
+    new = np.zeros(max(part.num_rows - 1, 0), dtype=bool)
+    for name in _TILE_KEYS:
+        column = part.column(name).to_numpy()
+        new |= column[1:] != column[:-1]
+    return [0, *(np.flatnonzero(new) + 1).tolist(), part.num_rows]
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that end where a tile ends; rows come sorted by tile."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = _tile_starts(held)[-2]
+        if last:
+            yield held.slice(0, last)
+            held = held.slice(last)
+    if held is not None and held.num_rows:
+        yield held
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
