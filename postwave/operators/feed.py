@@ -24,9 +24,9 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 ZONE_OFFSETS = {"UTC": 0, "GMT": 0, "PST": -8, "PDT": -7}
 
 _DATE_RE = (rf"^(?:{WEEKDAYS}) ({MONTHS}) (\d{{2}}) (\d{{2}}:\d{{2}}:\d{{2}}) "
-            rf"({'|'.join(ZONE_OFFSETS)}) (\d{{4}})$")
-_INT_RE = r"^[-+]?\d+$"
-_DOUBLE_RE = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"
+            rf"({'|'.join(ZONE_OFFSETS)}) (\d{{4}})\z")
+_INT_RE = r"^[-+]?\d+\z"
+_DOUBLE_RE = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
 
 
 def encode_messages(records: DataFrame, key: str = "status_id") -> DataFrame:

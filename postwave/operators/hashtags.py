@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from postwave.functions.text import jvm_trim, space_pieces
 
 MICROS = 1_000_000
+# Blocks of window ends per window size in which fine slides are ranked.
+BLOCKS_PER_WINDOW = 30
 
 
 def tokens(df: DataFrame, text: str = "text", carry: Sequence[str] = ("status_id",)) -> DataFrame:
@@ -104,12 +106,11 @@ def sliding_top_k(events: DataFrame, time_col: str, size_s: int, slide_s: int, k
     1. count rows per (pane, key) -- map-side combine absorbs hot keys;
     2. turn pane counts into +cnt / -cnt changes at the window ends where the
        pane enters and leaves, and take a running sum per key: each key's
-       count is then constant over intervals of window ends, at most
-       ``size / slide`` long while positive;
+       count is then constant over intervals of window ends;
     3. rank keys only at change points (window ends where any count changes,
-       plus the start of each ``size``-wide bucket that is covered), joining
+       plus the start of every block of window ends that is covered), joining
        intervals to the change points they cover through an equi-join on the
-       bucket number -- an interval spans at most two buckets;
+       block number;
     4. a ranking holds until the next change point, so each ranked row is
        expanded over the window ends it stays valid for.
 
@@ -146,21 +147,22 @@ def top_k_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: s
                  .where(F.col("_cnt") > 0)
                  .select("_key", F.col("_idx").alias("_start"), "_stop", "_cnt"))
 
-    # Change points: every window end where some count changes, plus each
-    # bucket start that an interval covers, so that no ranking is carried
-    # across a bucket boundary.
-    bucket_start = F.ceil(F.col("_start") / F.lit(span)) * span
-    points = (changes.select("_idx")
-              .unionByName(intervals.where(bucket_start < F.col("_stop")).select(bucket_start.alias("_idx")))
-              .distinct()
-              .withColumn("_bucket", F.floor(F.col("_idx") / F.lit(span))))
+    # Change points: every window end where some count changes, plus the start
+    # of every block of window ends that an interval covers, however long it
+    # is: no ranking is carried from one block into the next.  Short blocks
+    # spread an hour's tags over many join keys.
+    block = max(1, span // BLOCKS_PER_WINDOW)
+    first_start, last_start = F.ceil(F.col("_start") / F.lit(block)), F.floor((F.col("_stop") - 1) / F.lit(block))
+    block_starts = (intervals.where(first_start <= last_start)
+                             .select(F.explode(F.sequence(first_start * block, last_start * block, F.lit(block).cast("long"))).alias("_idx")))
+    points = (changes.select("_idx").unionByName(block_starts).distinct()
+              .withColumn("_bucket", F.floor(F.col("_idx") / F.lit(block))))
     in_bucket = Window.partitionBy("_bucket").orderBy("_idx")
     points = points.withColumn(
-        "_next", F.coalesce(F.lead("_idx").over(in_bucket), (F.col("_bucket") + 1) * span))
+        "_next", F.coalesce(F.lead("_idx").over(in_bucket), (F.col("_bucket") + 1) * block))
 
     covered = intervals.select(
-        "*", F.explode(F.sequence(F.floor(F.col("_start") / F.lit(span)),
-                                  F.floor((F.col("_stop") - 1) / F.lit(span)))).alias("_bucket"))
+        "*", F.explode(F.sequence(F.floor(F.col("_start") / F.lit(block)), last_start)).alias("_bucket"))
     active = (covered.join(points, "_bucket")
                      .where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_stop")))
                      .select("_idx", "_next", "_key", "_cnt"))

@@ -76,5 +76,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
         previous = y
         if not change["t"] or change["d"] / change["t"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iter} iterations")
     total = y.agg(F.sum("y")).first()[0] or 1.0
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))

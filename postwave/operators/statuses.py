@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postwave.schemas import STATUS
+
 # Flat column -> SQL expression over the nested raw status.
 FLAT_COLUMNS = {
     "status_id": "status_id",
@@ -36,9 +38,11 @@ def flatten(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return raw.select(*[F.expr(FLAT_COLUMNS[n]).alias(n) for n in names])
 
 
-def first_deliveries(flat: DataFrame, columns: Sequence[str] | None = None,
+def first_deliveries(raw: DataFrame, columns: Sequence[str],
                      with_delivery_stats: bool = False) -> DataFrame:
-    """One row per ``status_id``: the columns of its earliest delivery.
+    """One row per ``status_id`` of raw statuses: the flat ``columns`` of its
+    earliest delivery.  Among deliveries of one instant the row greatest in
+    the other columns, in table order, counts, so every job sees the same one.
 
     One shuffle on ``status_id`` with a map-side partial aggregate, so that
     repeated deliveries collapse before they cross the network.  Downstream
@@ -46,23 +50,23 @@ def first_deliveries(flat: DataFrame, columns: Sequence[str] | None = None,
     partitioning without another exchange.  ``with_delivery_stats`` adds
     ``deliveries`` (all rows, copies included) and ``last_received_at``.
     """
-    names = [c for c in (columns or flat.columns) if c not in ("status_id", "received_at")]
-    first = F.min_by(F.struct(F.col("received_at"), *[F.col(c) for c in names]), F.col("received_at"))
-    aggs = [first.alias("_first")]
+    others = [f.name for f in STATUS.fields if f.name not in ("status_id", "received_at")]
+    aggs = [F.max(F.struct((-F.unix_micros("received_at")).alias("_before"), *others)).alias("_first")]
+    stats = []
     if with_delivery_stats:
+        stats = ["deliveries", "last_received_at"]
         aggs += [F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("last_received_at")]
-    out = flat.groupBy("status_id").agg(*aggs)
-    cols = [F.col("status_id"), F.col("_first.received_at").alias("received_at")]
-    cols += [F.col(f"_first.{c}").alias(c) for c in names]
-    if with_delivery_stats:
-        cols += [F.col("deliveries"), F.col("last_received_at")]
-    return out.select(*cols)
+    first = raw.groupBy("status_id").agg(*aggs).select(
+        "status_id", F.timestamp_micros(-F.col("_first._before")).alias("received_at"),
+        *[F.col(f"_first.{c}").alias(c) for c in others], *stats)
+    names = list(dict.fromkeys(["status_id", "received_at", *columns]))
+    return first.select(*[F.expr(FLAT_COLUMNS[n]).alias(n) for n in names], *stats)
 
 
 def statuses(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Flatten to ``columns`` and keep each status's earliest delivery."""
     needed = list(dict.fromkeys(["status_id", "received_at", *columns]))
-    return first_deliveries(flatten(raw, needed), needed).select(*columns)
+    return first_deliveries(raw, needed).select(*columns)
 
 
 def language_filter(df: DataFrame, code: str | None = "en",

@@ -21,19 +21,17 @@ STORE_KEY = ("date", "user")
 def current_versions(store: DataFrame, key: tuple[str, ...] = STORE_KEY,
                      columns: list[str] | None = None) -> DataFrame:
     """One row per key: the version with the highest ``batch_id``, then the
-    highest ``status_id``.  Exact copies collapse into one.
+    highest ``status_id``, then the greatest in the other columns in table
+    order.  Exact copies collapse into one.
 
     One shuffle on the key; the partial aggregate keeps one row per key and
     map task, so a key written many times costs no more than once per task.
-    ``columns`` limits the carried columns (key first) so that the Parquet
-    scan reads only what a report needs.
+    ``columns`` names the columns to return.
     """
     names = list(columns) if columns else store.columns
-    value_cols = [c for c in names if c not in key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]),
-                      F.struct(F.col("batch_id"), F.col("status_id")))
-    resolved = store.groupBy(*key).agg(latest.alias("_v"))
-    return resolved.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c) for c in names])
+    others = [c for c in store.columns if c not in key and c not in ("batch_id", "status_id")]
+    resolved = store.groupBy(*key).agg(F.max(F.struct("batch_id", "status_id", *others)).alias("_v"))
+    return resolved.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in names])
 
 
 def nonblank(posts: DataFrame, text: str = "text") -> DataFrame:
@@ -77,8 +75,9 @@ def write_store(rows: DataFrame, location: str, partitions: tuple[str, ...] = ("
     Micro-batches write under ``day=…/batch_id=…``: with dynamic partition
     overwrite only the partitions present in ``rows`` are replaced, so
     re-running a batch rewrites exactly its own files.  Compacted stores,
-    one version per key, are partitioned by ``day`` alone.
+    one version per key, are partitioned by ``day`` alone.  Rebalancing by day
+    keeps files few and splits large days.
     """
-    (rows.write.mode(mode)
+    (rows.hint("rebalance", "day").write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 5_000_000)
          .partitionBy(*partitions).parquet(location))

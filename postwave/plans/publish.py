@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from postwave.operators import naive_bayes as nb
 from postwave.operators.inference import NaiveBayesFileModel, apply_sentence_model
 from postwave.operators.sentiment import sentence_table
-from postwave.operators.store import cleaned_current
+from postwave.operators.store import cleaned_current, write_store
 from postwave.plans.common import posts
 from postwave.plans.hashtags import trending
 from postwave.plans.store import REPORT_SIZE, SAMPLE_SIZE, report_rankings, store_rows
 from postwave.schemas import POST_STORE
 from postwave.session import run_folder
-from postwave.sources import read_post_store, read_training_texts
+from postwave.sources import read_post_store, read_training_texts, table_path
 
 STORE_NAMESPACE = "postwave"
 STORE_TABLE = "post_store"
@@ -34,12 +34,14 @@ def setup_post_store(spark: SparkSession, location: str, namespace: str = STORE_
 
 
 def post_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the store table (twice, to show the second call changes
-    nothing) and return its current content."""
-    location = run_folder(spark, "store_setup") + "/store"
-    name = setup_post_store(spark, location)
-    setup_post_store(spark, location)
-    return spark.table(name)
+    """Create a store table in a namespace of its own, fill it from the stored
+    posts and return its content."""
+    folder = run_folder(spark, "store_setup")
+    location = f"{folder}/store"
+    write_store(store_rows(spark, data_dir), location)
+    name = setup_post_store(spark, location, f"{STORE_NAMESPACE}_{folder.rsplit('/', 1)[-1]}")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name).select(*POST_STORE.fieldNames())
 
 
 def run_report(spark: SparkSession, store_location: str, view: str = "posts") -> DataFrame:
@@ -59,6 +61,11 @@ def run_report(spark: SparkSession, store_location: str, view: str = "posts") ->
     return rankings
 
 
+def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`run_report` over a data folder's post store."""
+    return run_report(spark, table_path(data_dir, "post_store"))
+
+
 def model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every sentence with a saved model loaded once per worker.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwave.operators import sentiment as sent
 from postwave.operators.hashtags import hashtags
 from postwave.operators.statuses import valid_coordinates
 from postwave.plans.common import lexicon, posts
+from postwave.session import run_folder
 
 
 
@@ -68,6 +69,14 @@ def lexicon_valence(spark: SparkSession, data_dir: str, lexicon_path: str | None
     return sent.term_valence(base, "text", ["status_id"], lexicon(spark, data_dir, lexicon_path))
 
 
+def lexicon_valence_from_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`lexicon_valence` with the word list in its published form, a
+    tab-separated list in the shared run folder."""
+    path = run_folder(spark, "lexicon") + "/lexicon.tsv"
+    lexicon(spark, data_dir).select("word", "valence").write.option("sep", "\t").csv(path)
+    return lexicon_valence(spark, data_dir, lexicon_path=path)
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post language: statuses, those with a lexicon match, and the share."""
     base = posts(spark, data_dir, ["status_id", "text", "lang"])
@@ -87,8 +96,8 @@ def scored_posts(spark: SparkSession, data_dir: str, columns: list[str]) -> Data
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses per score value and their share of all statuses."""
     counts = scored_posts(spark, data_dir, []).groupBy("score").agg(F.count(F.lit(1)).alias("statuses"))
-    total = counts.agg(F.sum("statuses")).first()[0] or 0
-    return counts.withColumn("share", F.col("statuses") / F.lit(float(total) if total else None))
+    # one row per score value, so a window over all of them is small
+    return counts.withColumn("share", F.col("statuses") / F.sum("statuses").over(Window.partitionBy()))
 
 
 def sentiment_by_language_day(spark: SparkSession, data_dir: str) -> DataFrame:

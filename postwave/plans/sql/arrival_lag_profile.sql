@@ -3,7 +3,7 @@ WITH d AS (
   SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS deliveries
   FROM statuses GROUP BY 1
 ), f AS (
-  SELECT status_id, min(received_at) AS received_at, arg_min(ts, received_at) AS ts, count(*) AS n
+  SELECT status_id, min(received_at) AS received_at, arg_min(ts, (received_at, -epoch_us(ts))) AS ts, count(*) AS n
   FROM statuses GROUP BY 1
 ), g AS (
   SELECT CAST(timezone('UTC', received_at) AS DATE) AS day,

@@ -1,7 +1,10 @@
 -- Per (UTC day of ts, hashtag): occurrences, statuses and distinct authors.
 WITH s AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, ts DESC NULLS LAST, text DESC NULLS LAST,
+    lang DESC NULLS LAST, source DESC NULLS LAST, "user".id DESC NULLS LAST, "user".name DESC NULLS LAST,
+    "user".screen_name DESC NULLS LAST, "user".mini_profile_image_url DESC NULLS LAST, "user".lang DESC NULLS LAST,
+    "user".time_zone DESC NULLS LAST, geo_location DESC NULLS LAST) = 1
 ), p AS (
   SELECT status_id, ts, "user".id AS user_id, unnest(string_split(text, ' ')) AS piece
   FROM s WHERE text IS NOT NULL

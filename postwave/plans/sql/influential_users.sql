@@ -1,7 +1,10 @@
 -- The 100 handles mentioned by the most distinct other authors.
 WITH s AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, ts DESC NULLS LAST, text DESC NULLS LAST,
+    lang DESC NULLS LAST, source DESC NULLS LAST, "user".id DESC NULLS LAST, "user".name DESC NULLS LAST,
+    "user".screen_name DESC NULLS LAST, "user".mini_profile_image_url DESC NULLS LAST, "user".lang DESC NULLS LAST,
+    "user".time_zone DESC NULLS LAST, geo_location DESC NULLS LAST) = 1
 ), m AS (
   SELECT "user".id AS author_id, lower("user".screen_name) AS own,
          lower(unnest(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1))) AS handle

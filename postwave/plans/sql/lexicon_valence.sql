@@ -1,7 +1,10 @@
 -- Summed word-list valence and matches over the words and word pairs of each whole text.
 WITH s AS (
   SELECT * FROM statuses
-  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, ts DESC NULLS LAST, text DESC NULLS LAST,
+    lang DESC NULLS LAST, source DESC NULLS LAST, "user".id DESC NULLS LAST, "user".name DESC NULLS LAST,
+    "user".screen_name DESC NULLS LAST, "user".mini_profile_image_url DESC NULLS LAST, "user".lang DESC NULLS LAST,
+    "user".time_zone DESC NULLS LAST, geo_location DESC NULLS LAST) = 1
 ), w AS (
   SELECT status_id, regexp_extract_all(lower(text), '[\p{L}''-]+') AS words FROM s
 ), t AS (

@@ -1,5 +1,7 @@
 -- Current store rows whose text is neither null nor blank (trimming U+0000 to U+0020).
 SELECT * FROM (
   SELECT * FROM post_store
-  QUALIFY row_number() OVER (PARTITION BY date, "user" ORDER BY batch_id DESC, status_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY date, "user" ORDER BY batch_id DESC, status_id DESC, day DESC, id DESC NULLS LAST,
+    screen_name DESC NULLS LAST, profile_image_url DESC NULLS LAST, text DESC NULLS LAST, latitude DESC NULLS LAST,
+    longitude DESC NULLS LAST, language DESC NULLS LAST, device DESC NULLS LAST, score DESC NULLS LAST) = 1
 ) WHERE text IS NOT NULL AND regexp_replace(text, '[\x00-\x20]', '', 'g') <> ''

@@ -26,8 +26,7 @@ def status_dedup(spark: SparkSession, data_dir: str, output: str | None = None)
     deliveries and the last arrival; written as a Parquet table (to
     ``output``, or a fresh folder under the checkpoint root) and read back."""
     cols = ["status_id", "ts", "received_at", "text", "lang", "source", "user_id", "latitude", "longitude"]
-    flat = flatten(read_statuses(spark, data_dir), cols)
-    dedup = first_deliveries(flat, cols, with_delivery_stats=True).select(
+    dedup = first_deliveries(read_statuses(spark, data_dir), cols, with_delivery_stats=True).select(
         "status_id", "ts", "received_at", "last_received_at", "text", "lang", "source",
         "user_id", "latitude", "longitude", "deliveries")
     output = output or run_folder(spark, "status_dedup") + "/statuses"
@@ -125,7 +124,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = flatten(read_statuses(spark, data_dir), ["status_id", "ts", "received_at"])
     per_day = (flat.groupBy(F.to_date("received_at").alias("day"))
                    .agg(F.count(F.lit(1)).alias("deliveries")))
-    first = first_deliveries(flat, ["status_id", "ts", "received_at"], with_delivery_stats=True)
+    first = first_deliveries(read_statuses(spark, data_dir), ["ts"], with_delivery_stats=True)
     lag = _lag_seconds("received_at", "ts")
     firsts = (first.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("statuses"),

@@ -12,6 +12,7 @@ from postwave.plans.statuses import post_record_frame
 from postwave.schemas import POST_STORE_COLUMNS
 from postwave.session import run_folder
 from postwave.sources import read_post_store, table_path
+from postwave.sources.tables import read_if_written
 
 REPORT_SIZE = 25
 SAMPLE_SIZE = 10
@@ -76,12 +77,6 @@ def report_rankings(posts: DataFrame) -> DataFrame:
     return langs.unionByName(devices)
 
 
-def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periodic report's rankings (see :mod:`postwave.plans.report` for
-    the runnable report with its sample and printout)."""
-    return report_rankings(nonblank_posts(spark, data_dir, ["language", "device"]))
-
-
 def windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per (UTC hour of processing time, dimension, value) for the
     language and device dimensions."""
@@ -118,10 +113,9 @@ def next_batch_id(spark: SparkSession, *locations: str) -> int:
     """One more than the highest ``batch_id`` stored at any of ``locations``."""
     latest = None
     for location in locations:
-        try:
-            value = read_post_store(spark, location).agg(F.max("batch_id")).first()[0]
-        except Exception:
+        if read_if_written(spark, location) is None:
             continue
+        value = read_post_store(spark, location).agg(F.max("batch_id")).first()[0]
         if value is not None and (latest is None or value > latest):
             latest = value
     return 0 if latest is None else latest + 1

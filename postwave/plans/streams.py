@@ -43,7 +43,7 @@ def trending_hashtags_stream(spark: SparkSession, data_dir: str, code: str | Non
     work = run_folder(spark, "trending")
     source, glob = status_source(data_dir)
     _run(trending_stream.start(spark, source, f"{work}/out", f"{work}/checkpoint", code=code,
-                               slide_s=slide_s, glob=glob, available_now=True, print_lines=False))
+                               slide_s=slide_s, glob=glob, available_now=True))
     return trending_stream.read_leaderboard(spark, f"{work}/out", slide_s=slide_s)
 
 

@@ -7,6 +7,7 @@ because callers select and filter after reading.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postwave import schemas
@@ -36,6 +37,17 @@ def read_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRAINING_TEXT).parquet(table_path(data_dir, "training_texts"))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written there yet.  Any
+    other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """The sentiment word list: ``word`` and integer ``valence`` from -5 to 5.
 
@@ -49,7 +61,7 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     stripped = path.rstrip("/")
     if stripped.endswith((".tsv", ".txt")):
         df = (spark.read.schema(schemas.LEXICON)
-              .option("sep", "\t").option("header", "false").option("mode", "DROPMALFORMED")
+              .option("sep", "\t").option("header", "false").option("mode", "FAILFAST")
               .csv(stripped))
     else:
         if not stripped.endswith(".parquet"):

@@ -13,6 +13,7 @@ from postwave.operators.sentiment import UNKNOWN_SCORE, with_score
 from postwave.operators.statuses import FLAT_COLUMNS, flatten, located_filter
 from postwave.plans.statuses import RECORD_SOURCE, records_from
 from postwave.schemas import POST_RECORD
+from postwave.sources.tables import read_if_written
 from postwave.streaming.source import CORRUPT_COLUMN, SeenStatuses, status_stream
 
 
@@ -147,28 +148,36 @@ def hourly_totals(partials: DataFrame) -> DataFrame:
                        "late")
 
 
+def _latest_closed(closed: DataFrame) -> DataFrame:
+    """The last emission of every hour."""
+    values = [c for c in closed.columns if c not in ("hour_start", "batch_id")]
+    return (closed.groupBy("hour_start").agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+                  .select("hour_start", *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+
 def emit_closed_hours(spark: SparkSession, output: str, batch_id: int, flush: bool = False) -> None:
     """Append, as batch ``batch_id``, the on-time totals of every hour whose
     end plus grace the arrival clock has passed (every hour with ``flush``)
-    and that no earlier batch emitted."""
+    and that no earlier batch emitted alike: an hour whose on-time statuses
+    landed late is corrected by a further row."""
     partials = spark.read.parquet(f"{output}/partials").where(F.col("batch_id") <= batch_id)
     clock = partials.agg(F.max("clock")).first()[0]
-    totals = hourly_totals(partials)
+    totals = hourly_totals(partials).drop("late")
     if not flush:
         limit = F.lit(clock) - F.expr(f"INTERVAL {3600 + LATE_GRACE_SECONDS} SECONDS")
         totals = totals.where(F.col("hour_start") < limit)
-    try:
-        emitted = spark.read.parquet(f"{output}/closed").where(F.col("batch_id") < batch_id).select("hour_start")
-        totals = totals.join(emitted, "hour_start", "left_anti")
-    except Exception:
-        pass
-    _overwrite_batch(totals.drop("late"), f"{output}/closed", batch_id)
+    closed = read_if_written(spark, f"{output}/closed")
+    if closed is not None:
+        emitted = _latest_closed(closed.where(F.col("batch_id") < batch_id)).alias("e")
+        same = [F.col(f"t.{c}").eqNullSafe(F.col(f"e.{c}")) for c in totals.columns]
+        totals = totals.alias("t").join(emitted, same, "left_anti")
+    _overwrite_batch(totals, f"{output}/closed", batch_id)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:
-    """Per hour: the totals emitted when it closed, with late arrivals counted
+    """Per hour: the totals last emitted for it, with late arrivals counted
     up to now."""
-    closed = spark.read.parquet(f"{output}/closed").drop("batch_id")
+    closed = _latest_closed(spark.read.parquet(f"{output}/closed"))
     late = spark.read.parquet(f"{output}/partials").groupBy("hour_start").agg(F.sum("late").alias("late"))
     return closed.join(late, "hour_start", "left").select(
         "hour_start", "statuses", "scored", "mean_score", F.coalesce("late", F.lit(0)).alias("late"))

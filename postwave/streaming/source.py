@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postwave import schemas
-from postwave.operators.statuses import first_deliveries, flatten
+from postwave.operators.statuses import first_deliveries
+from postwave.sources.tables import read_if_written
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -35,43 +36,38 @@ def status_stream(spark: SparkSession, source: str, fmt: str = "parquet", glob:
 class SeenStatuses:
     """Status ids already taken from earlier micro-batches.
 
-    A table under ``location`` partitioned by the UTC day of arrival and the
-    batch that saw them.  A micro-batch keeps, per ``status_id``, its
-    earliest delivery in the batch (exact, by ``received_at``) and drops ids
-    seen by an earlier batch.  Only days within ``horizon_days`` of the
-    batch's first arrival are consulted (partition pruning), the bound on
-    how late a repeated delivery may come.  Writing the batch's ids replaces
-    that batch's partition, so a retried batch neither double counts nor
-    loses ids.
+    A table under ``location`` partitioned by batch.  A micro-batch keeps, per
+    ``status_id``, its earliest delivery in the batch (exact, by
+    ``received_at``) and drops ids seen by any earlier batch, however long
+    ago.  Ids grow with time, so restricting the table to the batch's own range
+    of ids lets Parquet statistics skip most of it.  Writing the batch's ids
+    replaces that batch's partition, so a retried batch neither double counts
+    nor loses ids.
     """
 
-    def __init__(self, spark: SparkSession, location: str, horizon_days: int = 7):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.horizon_days = horizon_days
 
-    def _earlier(self, batch_id: int, since) -> DataFrame | None:
-        try:
-            seen = self.spark.read.parquet(self.location)
-        except Exception:
+    def _earlier(self, batch_id: int, batch: DataFrame) -> DataFrame | None:
+        seen = read_if_written(self.spark, self.location)
+        low, high = batch.agg(F.min("status_id"), F.max("status_id")).first()
+        if seen is None or low is None:
             return None
-        return (seen.where((F.col("batch_id") < batch_id)
-                           & (F.col("day") >= F.date_sub(F.lit(since).cast("date"), self.horizon_days)))
-                    .select("status_id"))
+        return seen.where((F.col("batch_id") < batch_id) & F.col("status_id").between(low, high)).select("status_id")
 
     def new_statuses(self, batch: DataFrame, batch_id: int, columns: list[str]) -> DataFrame:
         """Flatten, keep each status's earliest delivery in the batch, drop
         statuses seen before, and record the batch's ids.  Returns the new
         statuses, persisted; the caller unpersists them."""
         needed = list(dict.fromkeys(["status_id", "received_at", *columns]))
-        firsts = first_deliveries(flatten(batch, needed), needed)
-        since = batch.agg(F.min("received_at")).first()[0]
-        earlier = self._earlier(batch_id, since) if since is not None else None
+        firsts = first_deliveries(batch, needed)
+        earlier = self._earlier(batch_id, batch)
         if earlier is not None:
             firsts = firsts.join(earlier, "status_id", "left_anti")
         firsts = firsts.persist()
-        (firsts.select("status_id", F.to_date("received_at").alias("day"),
-                       F.lit(batch_id).cast("long").alias("batch_id"))
+        (firsts.select("status_id", F.lit(batch_id).cast("long").alias("batch_id"))
+               .sortWithinPartitions("status_id")
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("batch_id", "day").parquet(self.location))
+               .partitionBy("batch_id").parquet(self.location))
         return firsts

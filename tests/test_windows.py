@@ -48,3 +48,34 @@ def test_fine_slide_top_k_equals_brute_force(spark):
     got = {((r.window_end - EPOCH) // timedelta(seconds=slide), r.rank, r.tag, r.cnt)
            for r in sliding_top_k(df, "t", size, slide, k).collect()}
     assert got == expected
+
+
+def _ranked_by_hand(rows, size, slide, k):
+    by_end = {}
+    for (end, tag), count in _brute(rows, size, slide).items():
+        by_end.setdefault(end, []).append((-count, tag))
+    return {(end, rank, tag, -neg) for end, items in by_end.items()
+            for rank, (neg, tag) in enumerate(sorted(items)[:k], start=1)}
+
+
+def _ranked(spark, rows, size, slide, k):
+    df = spark.createDataFrame(rows, "t timestamp, tag string")
+    return {((r.window_end - EPOCH) // timedelta(seconds=slide), r.rank, r.tag, r.cnt)
+            for r in sliding_top_k(df, "t", size, slide, k).collect()}
+
+
+def test_count_that_stays_constant_keeps_every_window_end(spark):
+    # one leaves the window just as the next enters
+    rows = [(datetime(2026, 3, 1) + timedelta(seconds=40 * i), "#steady") for i in range(6)]
+    got = _ranked(spark, rows, 40, 2, 3)
+    assert len(got) == 120
+    assert got == _ranked_by_hand(rows, 40, 2, 3)
+
+
+def test_sparse_and_periodic_tags_equal_brute_force(spark):
+    rnd = random.Random(3)
+    start = datetime(2026, 3, 1)
+    rows = [(start + timedelta(seconds=period * i + shift), tag)
+            for tag, period, shift in (("#a", 60, 0), ("#b", 30, 7), ("#c", 20, 1)) for i in range(600 // period)]
+    rows += [(start + timedelta(seconds=rnd.randint(0, 5000)), f"#{rnd.randint(0, 4)}") for _ in range(60)]
+    assert _ranked(spark, rows, 60, 1, 2) == _ranked_by_hand(rows, 60, 1, 2)
