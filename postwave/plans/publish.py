@@ -22,14 +22,14 @@ STORE_TABLE = "post_store"
 
 
 def setup_post_store(spark: SparkSession, location: str, namespace: str = STORE_NAMESPACE,
-                     table: str = STORE_TABLE) -> str:
+                     table: str = STORE_TABLE, partitions: tuple[str, ...] = ("day", "batch_id")) -> str:
     """Create the store namespace and table over ``location`` if they do not
     exist; an existing table is left unchanged.  Returns the table name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in POST_STORE.fields)
     name = f"`{namespace}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-              f"PARTITIONED BY (day, batch_id) LOCATION '{location}'")
+              f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{location}'")
     return name
 
 
@@ -38,8 +38,8 @@ def post_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     posts and return its content."""
     folder = run_folder(spark, "store_setup")
     location = f"{folder}/store"
-    write_store(store_rows(spark, data_dir), location)
-    name = setup_post_store(spark, location, f"{STORE_NAMESPACE}_{folder.rsplit('/', 1)[-1]}")
+    write_store(store_rows(spark, data_dir), location, ("day",))
+    name = setup_post_store(spark, location, f"{STORE_NAMESPACE}_{folder.rsplit('/', 1)[-1]}", partitions=("day",))
     spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*POST_STORE.fieldNames())
 
