@@ -32,13 +32,11 @@ _WORD_START, _WORD_END = 1, 2
 
 
 class LetterModel(NamedTuple):
-    """Log-likelihood ratio (toxic over ordinary) of a letter given those before it:
-    of every letter run seen in training and, for other letters, of every context."""
+    """Log-likelihood ratio (toxic over ordinary) of the last letter of every run
+    seen in training, given those before it."""
 
     grams: np.ndarray
-    gram_ratio: np.ndarray
-    contexts: np.ndarray
-    context_ratio: np.ndarray
+    ratios: np.ndarray
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_count: int = 2,
@@ -126,22 +124,22 @@ def fit_letter_model(marked: DataFrame, min_count: int, max_grams: int) -> Lette
 def letter_model(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> LetterModel:
     """Interpolated Kneser-Ney estimates of both classes, as their log ratios.
 
-    A class's estimate of an unseen letter is its backoff weight times the
-    shared estimate, which cancels in the ratio, so contexts need only that weight.
+    A run that neither class shows has no entry and speaks for neither: both
+    would fall back on the shared estimate, and how far each backs off tells
+    only how much text it was learned from.
     """
     grams = grams.view(np.uint64)
     order = np.argsort(grams)
     grams, toxic, ordinary = grams[order], toxic[order], ordinary[order]
     contexts, at = np.unique(grams >> np.uint64(8), return_inverse=True)
     shared = _shared_estimate(grams)
-    estimates, weights = [], []
+    estimates = []
     for count in (toxic, ordinary):
         total, kinds = np.bincount(at, count, len(contexts)), np.bincount(at, count > 0, len(contexts))
         weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
         own = np.maximum(count - DISCOUNT, 0) / np.maximum(total[at], 1)
         estimates.append(own + weight[at] * shared)
-        weights.append(weight)
-    return LetterModel(grams, np.log(estimates[0] / estimates[1]), contexts, np.log(weights[0] / weights[1]))
+    return LetterModel(grams, np.log(estimates[0] / estimates[1]))
 
 
 def _shared_estimate(grams: np.ndarray) -> np.ndarray:
@@ -162,11 +160,11 @@ def _shared_estimate(grams: np.ndarray) -> np.ndarray:
     return estimate
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
-    if not len(keys):
-        return np.zeros(len(wanted)) + other
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], other)
+def letter_ratios(model: LetterModel, wanted: np.ndarray) -> np.ndarray:
+    if not len(model.grams):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(model.grams, wanted), len(model.grams) - 1)
+    return np.where(model.grams[at] == wanted, model.ratios[at], 0.0)
 
 
 def worst_phrases(raw: np.ndarray, words: Words, model: LetterModel, phrase_words: int) -> np.ndarray:
@@ -176,8 +174,7 @@ def worst_phrases(raw: np.ndarray, words: Words, model: LetterModel, phrase_word
         return out
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     grams, word = letter_grams(raw, words.starts[first], words.ends[first])
-    ratio = _look_up(model.grams, model.gram_ratio, grams,
-                     _look_up(model.contexts, model.context_ratio, grams >> np.uint64(8), 0.0))
+    ratio = letter_ratios(model, grams)
     sums = np.concatenate([[0.0], np.cumsum(np.bincount(word, ratio)[which])])
     letters = np.concatenate([[0], np.cumsum(np.bincount(word)[which])])
     sizes = np.diff(words.begins)

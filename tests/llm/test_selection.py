@@ -59,7 +59,6 @@ def test_shards_are_balanced_gapless_and_stable(spark, odd):
     assert shard_rows(odd, 3).count() == 8 and shard_rows(odd.limit(0), 3).count() == 0
 
 
-@pytest.mark.xfail(reason="with a tiny training set, words that neither class knows lean towards toxic")
 def test_toxicity_finds_inflected_insults(spark, odd):
     rnd = random.Random(5)
     texts = [_prose(rnd, ENGLISH, 60) + (f" grumblo{rnd.choice(['st', 'rd', 'x'])} " if i % 4 == 0 else " ") + _prose(rnd, ENGLISH, 60) for i in range(240)]
