@@ -49,8 +49,8 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit per shingle hash, in about two to four times as many bits as shingles."""
-    bits = np.zeros(max(64, 2 << int(len(shingles)).bit_length()), dtype=bool)
+    """One bit per shingle hash, in about eight to sixteen times as many bits as shingles."""
+    bits = np.zeros(max(64, 8 << int(len(shingles)).bit_length()), dtype=bool)
     bits[shingles & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little")
 
@@ -66,6 +66,25 @@ def most_overlap(sizes: np.ndarray, bits: list[np.ndarray]) -> np.ndarray:
     return (sizes[:, None] + sizes[None, :] - differ) // 2
 
 
+def possible_pairs(sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs, both ways round, whose sizes and bitmaps allow the similarity.
+
+    Two bitmaps are compared at the width of the narrower one, so a short text
+    does not blur the bound between two long ones.
+    """
+    widths = np.array(list(map(len, bits)))
+    left, right = [], []
+    for width in np.unique(widths):
+        near = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * sizes[widths == width].max()))
+        size, wide = sizes[near], widths[near] > width
+        bound = most_overlap(size, [bits[i] for i in near])
+        a, b = np.nonzero((100 * bound >= percent * (size[:, None] + size - bound)) & ~(wide[:, None] & wide)
+                          & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)))
+        left.append(near[a])
+        right.append(near[b])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _frequent_bitmap(docs: DataFrame) -> np.ndarray:
     """A bit per range of shingle hashes that holds one shared by many documents.
 
@@ -237,12 +256,11 @@ def _candidates_between(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
             for start, stop in zip(edges, edges[1:]):
                 if stop - start < 2:
                     continue
-                keys, sizes, own = key[start:stop], n[start:stop].astype(np.int64), group[start:stop]
-                bound = most_overlap(sizes, bits[start:stop])
-                a, b = np.nonzero((100 * bound >= percent * (sizes[:, None] + sizes - bound)) & (keys[:, None] < keys)
-                                  & (own[:, None] != own) & (100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)))
-                left.append(keys[a])
-                right.append(keys[b])
+                a, b = possible_pairs(n[start:stop].astype(np.int64), bits[start:stop], percent)
+                a, b = a + start, b + start
+                new = (key[a] < key[b]) & (group[a] != group[b])
+                left.append(key[a[new]])
+                right.append(key[b[new]])
             if left:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["a", "b"])
 
