@@ -2,9 +2,11 @@
 
 Words that a question can vary are replaced by what they are: a number, a name
 or a unit of measure.  Windows of the resulting template words are joined by
-hash, which finds re-parameterised questions like verbatim ones.  A question
-counts as leaked if enough of its windows occur and its varied words were
-replaced consistently, each value by one other throughout.
+hash, which finds re-parameterised questions like verbatim ones.  Names are
+told by their capitals, so every window also exists in a plain form that keeps
+names as words and finds copies in other case.  A question counts as leaked if
+enough of its windows occur in either form and its varied words were replaced
+consistently, each value by one other throughout.
 """
 
 from __future__ import annotations
@@ -35,42 +37,60 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, _BREAKS), "")
 
 
+def fold(text: Column) -> Column:
+    """The text in lower case, word for word the same for every way to write it in capitals."""
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))), F.lit("ß"), F.lit("ss"))
+
+
 def template(text: Column) -> Column:
     """The same runs in lower case, with placeholders for numbers, names and units.
 
     A name is a capitalised word inside a sentence, a number a run that begins
     with a digit, a unit a known word right after a number.
     """
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;'-] )\p{Lu}[\p{L}\p{N}]*", NAME)
+    return plain(F.regexp_replace(text, r"(?<=[\p{L}\p{N},;'-] )\p{Lu}[\p{L}\p{N}]*", NAME))
+
+
+def plain(text: Column) -> Column:
+    """The same runs in lower case, with placeholders for numbers and units alone."""
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])[0-9][\p{L}\p{N}]*", NUMBER)
-    text = F.regexp_replace(F.lower(text), rf"(?<={NUMBER} )(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    return words(text)
+    return words(F.regexp_replace(fold(text), rf"(?<={NUMBER} )(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT))
+
+
+def _runs(texts: DataFrame, key: str, size: int, value: Callable[[Column], Column]) -> DataFrame:
+    """``key``, the place and ``value`` of every run of ``size`` words, or of all words if they are fewer."""
+    last = F.greatest(F.size("_template") - size, F.lit(0))
+    return (texts.select(key, template(F.col("text")).alias("_template"), plain(F.col("text")).alias("_plain"))
+                 .select(key, F.posexplode(F.transform(F.sequence(F.lit(0), last), value)).alias("place", "_at")))
+
+
+def _run(form: str, start: Column, size: int) -> list[Column]:
+    return [F.get(form, start + k) for k in range(size)]
 
 
-def _runs(size: int, value: Callable[[Callable[[int], Column]], Column]) -> Column:
-    """``value`` of every run of ``size`` template words, or of all words if they are fewer."""
-    last = F.greatest(F.size("_words") - size, F.lit(0))
-    return F.posexplode(F.transform(F.sequence(F.lit(0), last), lambda i: value(lambda k: F.get("_words", i + k))))
+def _hashes(start: Column, size: int) -> Column:
+    """One hash for each form of a run; they are the same where it holds no name."""
+    return F.array_distinct(F.array(*[F.xxhash64(*_run(form, start, size)) for form in ("_template", "_plain")]))
 
 
 def document_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, place, window``: a hash of every run of ``size`` template words."""
-    window = lambda word: F.xxhash64(*map(word, range(size)))
-    return docs.select("doc_id", template(F.col("text")).alias("_words")).select("doc_id", _runs(size, window).alias("place", "window"))
+    """``doc_id, place, window``: the hashes of every run of ``size`` words."""
+    return _runs(docs, "doc_id", size, lambda i: _hashes(i, size)).select("doc_id", "place", F.explode("_at").alias("window"))
 
 
 def question_windows(items: DataFrame, size: int) -> DataFrame:
     """``item_id, asked_at, window, anchor``: the same hashes, with the longest word of each run.
 
     Runs of placeholders alone say nothing about a question and are left out.
+    The anchor is no name, number or unit, so both forms of the run hold it.
     """
-    def window(word: Callable[[int], Column]) -> Column:
-        own = F.filter(F.array(*map(word, range(size))), lambda w: ~w.isin(NAME, NUMBER, UNIT))
+    def window(start: Column) -> Column:
+        own = F.filter(F.array(*_run("_template", start, size)), lambda w: ~w.isin(NAME, NUMBER, UNIT))
         longest = F.array_max(F.transform(own, lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
-        return F.struct(F.xxhash64(*map(word, range(size))).alias("window"), longest.alias("anchor"))
+        return F.struct(_hashes(start, size).alias("windows"), longest.alias("anchor"))
 
-    return (items.select("item_id", template(F.col("text")).alias("_words")).select("item_id", _runs(size, window).alias("asked_at", "_at"))
-                 .select("item_id", "asked_at", "_at.*").where("anchor IS NOT NULL"))
+    return (_runs(items, "item_id", size, window).where("_at.anchor IS NOT NULL")
+            .select("item_id", F.col("place").alias("asked_at"), F.explode("_at.windows").alias("window"), "_at.anchor"))
 
 
 def _suspects(docs: DataFrame, asked: DataFrame, coverage: float) -> DataFrame:
@@ -83,14 +103,13 @@ def _suspects(docs: DataFrame, asked: DataFrame, coverage: float) -> DataFrame:
     """
     item = Window.partitionBy("item_id")
     before = F.sum("n").over(item.orderBy(F.desc(F.length("anchor")), "anchor").rowsBetween(Window.unboundedPreceding, -1))
-    needed = (asked.groupBy("item_id", "anchor").agg(F.count("*").alias("n"))
+    needed = (asked.groupBy("item_id", "anchor").agg(F.count_distinct("asked_at").alias("n"))
                    .withColumn("total", F.sum("n").over(item)).withColumn("before", F.coalesce(before, F.lit(0)))
                    .where(F.col("before") <= (1 - coverage) * F.col("total")))
     anchors = [row["anchor"] for row in needed.select("anchor").distinct().limit(MOST_ANCHORS + 1).collect()]
     if len(anchors) > MOST_ANCHORS:
         return docs
-    forms = sorted({form for a in anchors for form in (a, a[:1].upper() + a[1:], a.upper())})
-    return docs.where(F.arrays_overlap(words(F.col("text")), F.lit(forms or [""])))
+    return docs.where(F.arrays_overlap(words(fold(F.col("text"))), F.lit(sorted(anchors) or [""])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
@@ -114,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     covered = (join_small(found, totals, "item_id").withColumn("coverage", F.col("hits") / F.col("total"))
                .where(F.col("coverage") >= coverage).checkpoint())
 
-    questions = items.select("item_id", words(F.col("text")).alias("asked"), template(F.col("text")).alias("kinds"))
-    matched = join_small(docs, join_small(covered, questions, "item_id"), "doc_id").withColumn("said", words(F.col("text")))
+    questions = items.select("item_id", words(fold(F.col("text"))).alias("asked"), template(F.col("text")).alias("kinds"))
+    matched = join_small(docs, join_small(covered, questions, "item_id"), "doc_id").withColumn("said", words(fold(F.col("text"))))
     pair = lambda hit, k: F.struct(F.get("kinds", hit["asked_at"] + k).alias("kind"), F.get("asked", hit["asked_at"] + k).alias("asked"),
                                    F.get("said", hit["place"] + k).alias("said"))
     pairs = F.flatten(F.transform("at", lambda hit: F.array(*[pair(hit, k) for k in range(size)])))

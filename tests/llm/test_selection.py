@@ -137,3 +137,11 @@ def test_leaks_with_other_numbers_and_names(spark, odd):
     got = {(r.doc_id, r.item_id) for r in find_leaks(_docs(spark, texts), items).collect()}
     assert {(0, 1), (1, 1)} <= got and not {d for d, _ in got} & {2, 3}
     assert find_leaks(odd, items).count() == 0 and find_leaks(odd, items.limit(0)).count() == 0
+
+
+def test_leaks_in_other_case(spark):
+    question = "On Monday Alice and Bob drive 12 km from Gießen to Marburg with Carol, then Dan and Erin take the same straße back, so how far is it?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [f"before {question.lower()} after", f"BEFORE {question.upper()} AFTER", question.title(), "On Monday we drive from Marburg to the sea."]
+    got = {r.doc_id: (r.coverage, r.consistency) for r in find_leaks(_docs(spark, texts), items).collect()}
+    assert got == {i: (1.0, 1.0) for i in range(3)}
