@@ -40,11 +40,12 @@ class LetterModel(NamedTuple):
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_count: int = 2,
-             max_grams: int = 2_000_000) -> DataFrame:
+             max_grams: int = 2_000_000, key: str = "doc_id") -> DataFrame:
     """Score every whole text of ``docs(doc_id, text)`` by what ``labels(doc_id, toxic)`` marks.
 
     Returns ``doc_id, evidence, score``: the evidence of the worst phrase and
-    the probability of being toxic.  Two thirds of the labelled documents
+    the probability of being toxic.  Another column of ``docs`` named by ``key``
+    stands in the result instead of ``doc_id``, where ids do not tell rows apart.  Two thirds of the labelled documents
     train the models and the others calibrate the score.  Labels without id or
     value are ignored, an id labelled both ways counts as toxic, and a text
     that is null or has no words has evidence 0.  Rows repeat as in ``docs``;
@@ -53,6 +54,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_coun
     ones too if more than ``max_grams`` remain.
     """
     checkpoint_root(docs.sparkSession)
+    every = docs.select(F.col(key).alias("doc_id"), "text", F.lit(0).alias("toxic"))
     docs = docs.select("doc_id", "text")
     marks = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
                    .agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
@@ -60,8 +62,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_coun
     part = F.pmod(F.xxhash64("doc_id"), F.lit(3))
     model = fit_letter_model(marked.where(part != 0), min_count, max_grams)
     intercept, slope = calibrate(score_evidence(marked.where(part == 0), model, phrase_words))
-    return score_evidence(docs.withColumn("toxic", F.lit(0)), model, phrase_words).select(
-        "doc_id", "evidence", (1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * F.col("evidence"))))).alias("score"))
+    return score_evidence(every, model, phrase_words).select(
+        F.col("doc_id").alias(key), "evidence", (1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * F.col("evidence"))))).alias("score"))
 
 
 def letter_grams(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from postwave.llm import similarity_join
+from postwave.llm import similarity_join, stages
 from postwave.llm.decontamination import find_leaks
 from postwave.llm.language import identify, language_profiles
 from postwave.llm.quality import quality
@@ -145,3 +145,30 @@ def test_leaks_in_other_case(spark):
     texts = [f"before {question.lower()} after", f"BEFORE {question.upper()} AFTER", question.title(), "On Monday we drive from Marburg to the sea."]
     got = {r.doc_id: (r.coverage, r.consistency) for r in find_leaks(_docs(spark, texts), items).collect()}
     assert got == {i: (1.0, 1.0) for i in range(3)}
+
+
+def test_stages_tell_documents_apart_by_id_and_text(spark, workdir):
+    rnd = random.Random(9)
+    clean = [_prose(rnd, ENGLISH, 60) for _ in range(240)]
+    toxic = [f"{text} grumblost" for text in clean]
+    labelled = [(i, toxic[i] if i % 4 == 0 else clean[i]) for i in range(240)]
+    question = "how many of the nine wooden boats on the lake did the old ferryman paint before the winter came"
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(i, t, "en", "s", 7, 7) for i, t in rows], DOCS)
+        out = stage(spark, docs, workdir)
+        assert out.columns == docs.columns
+        return Counter((r.doc_id, r.text) for r in out.collect())
+
+    a, b, c, d = (_prose(rnd, ENGLISH, 50) for _ in range(4))
+    bad = f"{b} grumblost"
+    got = kept(stages.drop_toxic, [*labelled, (None, a), (None, bad), (900, c), (900, bad)])
+    assert got[None, a] == got[900, c] == 1 and not got[None, bad] and not got[900, bad]
+    assert kept(stages.drop_unknown_language, [(1, a), (1, "12 !"), (None, b), (None, None)]) == Counter([(1, a), (None, b)])
+    # copies with one id, without id, and of another text's id
+    rows = [(5, a), (5, a), (6, a), (6, b), (None, a), (None, c), (None, c), (7, d), (8, None), (8, None), (8, "")]
+    assert kept(stages.drop_near_duplicates, rows) == Counter([(5, a), (6, b), (None, c), (7, d), (8, None), (8, "")])
+    leak = f"{a} {question} {b}"
+    assert kept(stages.drop_benchmark_leaks, [(1, a), (1, leak), (None, b), (None, leak)]) == Counter([(1, a), (None, b)])
