@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from postwave.llm.bpe import decode, encode, read_spec
 from postwave.llm.chat import render_perspectives
 from postwave.llm.decontamination import find_leaks
+from postwave.llm.filter_audit import audit_filters
 from postwave.llm.fingerprints import compare_with_edits
 from postwave.llm.language import identify, language_profiles
 from postwave.llm.quality import quality
+from postwave.llm.repeats import remove_repeats
 from postwave.llm.sharding import shard_rows
 from postwave.llm.similarity_join import near_duplicates
 from postwave.llm.token_files import read_documents, write_token_files
@@ -99,3 +101,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark questions, and which."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in all orders."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long strings that an earlier one has too, as a digest."""
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
