@@ -27,6 +27,8 @@ REPEAT_BYTES = 100
 TRIGGER_BYTES = 24
 #: Different phrases of one trigger up to which one task sorts their suffixes.
 MOST_PHRASES = 5_000
+#: Rows of lists or of several columns up to which a table is sent whole to every task.
+MOST_BROADCAST = 300_000
 
 _BLOCK = 1 << 20
 _SORTED_AT_ONCE = 1 << 19
@@ -178,7 +180,7 @@ def repeated_spans(texts: DataFrame, folder: str, length: int = REPEAT_BYTES) ->
     shared = join_small(phrases, again, "trigger")
     dictionary = stored(shared.groupBy("trigger", "phrase", "starts").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("copies")), "dictionary")
-    copies = join_small(shared, dictionary.where("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"])
+    copies = join_small(shared, dictionary.where("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"], max_rows=MOST_BROADCAST)
     whole = copies.where("struct(doc, place) > first").select("doc", "place", (F.col("starts") + length - 1).alias("size"))
 
     # Phrases that differ but share a trigger may still have strings in common.
@@ -186,7 +188,7 @@ def repeated_spans(texts: DataFrame, folder: str, length: int = REPEAT_BYTES) ->
     wanted = stored(join_small(dictionary, alike, "trigger")
                     .groupBy(F.col("first.doc").alias("doc"), F.shiftright("first.place", _POSITION_BITS).alias("version"))
                     .agg(F.collect_list(F.struct("trigger", "first.place", "starts", "phrases")).alias("wanted")), "wanted")
-    contents = stored(join_small(texts, wanted, ["doc", "version"]).mapInArrow(
+    contents = stored(join_small(texts, wanted, ["doc", "version"], max_rows=MOST_BROADCAST).mapInArrow(
         _contents(length), "trigger long, phrases long, doc long, place long, starts int, bytes binary"), "phrases")
     partly = (contents.where(F.col("phrases") <= MOST_PHRASES).repartition("trigger").sortWithinPartitions("trigger")
               .mapInArrow(_compare(length), _SPAN))
@@ -238,5 +240,5 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         F.collect_list(F.struct(position.alias("begin"), "size")).alias("spans")).write.parquet(f"{folder}/spans")
     spans = docs.sparkSession.read.parquet(f"{folder}/spans")
     none = F.array().cast("array<struct<begin:bigint,size:int>>")
-    return (join_small(texts, spans, ["doc", "version"], "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+    return (join_small(texts, spans, ["doc", "version"], "left", MOST_BROADCAST).select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

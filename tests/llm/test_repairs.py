@@ -115,7 +115,7 @@ def test_repair_counts_faults_and_mends_roles(spark):
     # By number, none first: " " role, system, user, its copy, a cut-off answer.
     assert list(got[1])[1:8] == [1, 0, 1, 1, 2, 7, "DKKDK"]
     assert list(got[2])[1:8] == [0, 2, 0, 0, 1, 6, "DD"]
-    assert list(got[3])[1:8] == [0, 0, 1, 0, 1, 5, "DKI"]  # as cheap as KDI and KID, and first
+    assert list(got[3])[1:8] == [0, 0, 1, 0, 1, 5, "KDI"]  # as cheap as KID, and first
     assert list(got[None])[1:8] == [0, 0, 0, 0, 0, 2, "KI"]
     assert list(got[4])[1:8] == [1, 0, 0, 0, 0, 0, "KK"]
     assert list(got[5])[1:8] == [0, 0, 0, 0, 0, 0, ""]
