@@ -107,11 +107,12 @@ def sliding_top_k(events: DataFrame, time_col: str, size_s: int, slide_s: int, k
     2. turn pane counts into +cnt / -cnt changes at the window ends where the
        pane enters and leaves, and take a running sum per key: each key's
        count is then constant over intervals of window ends;
-    3. rank keys only at change points (window ends where any count changes,
-       plus the start of every block of window ends that is covered), joining
-       intervals to the change points they cover through an equi-join on the
-       block number;
-    4. a ranking holds until the next change point, so each ranked row is
+    3. in every block of window ends, drop the keys whose counts stay below
+       what ``k`` others always have;
+    4. rank the rest only at change points (window ends where one of their
+       counts changes, plus the start of every block), joining intervals to
+       the change points they cover through an equi-join on the block number;
+    5. a ranking holds until the next change point, so each ranked row is
        expanded over the window ends it stays valid for.
 
     Returns ``window_end, rank, <key>, cnt``.
@@ -130,6 +131,39 @@ def pane_counts(events: DataFrame, time_col: str, slide_s: int, key: str = "tag"
 def top_k_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: str = "tag") -> DataFrame:
     """:func:`sliding_top_k` from pane counts ``pane, _key, cnt``; a pane may
     appear in several rows (for example one per micro-batch), which add up."""
+    return each_window_end(rankings_from_panes(panes, size_s, slide_s, k, key), slide_s)
+
+
+def each_window_end(rankings: DataFrame, slide_s: int) -> DataFrame:
+    """Rankings that hold from ``first_end`` to before ``next_end`` as one row per window end."""
+    rest = [c for c in rankings.columns if c not in ("first_end", "next_end")]
+    return (rankings.select(F.explode(F.sequence(F.col("first_end"), F.col("next_end") - 1)).alias("_end"), *rest)
+                    .select(_end_ts(F.col("_end"), slide_s).alias("window_end"), *rest))
+
+
+def _can_rank(covered: DataFrame, block: int, k: int) -> DataFrame:
+    """Keep the keys that can be among the first ``k`` somewhere in a block of window ends.
+
+    A key's counts in a block lie between a lower bound, 0 where it is missing
+    for a while, and an upper one.  At every end of the block ``k`` keys have
+    at least the ``k``-th greatest lower bound, so a key that stays below it is
+    never ranked.
+    """
+    begin, end = F.col("_bucket") * block, (F.col("_bucket") + 1) * block
+    ends = F.least("_stop", end) - F.greatest("_start", begin)
+    bounds = covered.groupBy("_bucket", "_key").agg(
+        F.max("_cnt").alias("_upper"), F.when(F.sum(ends) == block, F.min("_cnt")).otherwise(0).alias("_lower"))
+    floor = top_k(bounds.where("_lower > 0"), ["_bucket"], k, [F.col("_lower").desc(), F.col("_key")], "_n").where(F.col("_n") == k)
+    able = (bounds.join(floor.select("_bucket", F.col("_lower").alias("_floor")), "_bucket", "left")
+                  .where(F.col("_floor").isNull() | (F.col("_upper") >= F.col("_floor"))))
+    return covered.join(able.select("_bucket", "_key"), ["_bucket", "_key"], "left_semi")
+
+
+def rankings_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: str = "tag") -> DataFrame:
+    """The top ``k`` of every window as ``first_end, next_end, rank, <key>, cnt``:
+    a ranking holds for the window ends, in slides since the epoch, from
+    ``first_end`` to before ``next_end``.  Neighbouring rows may hold the same
+    ranking."""
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     span = size_s // slide_s
@@ -147,30 +181,20 @@ def top_k_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: s
                  .where(F.col("_cnt") > 0)
                  .select("_key", F.col("_idx").alias("_start"), "_stop", "_cnt"))
 
-    # Change points: every window end where some count changes, plus the start
-    # of every block of window ends that an interval covers, however long it
-    # is: no ranking is carried from one block into the next.  Short blocks
-    # spread an hour's tags over many join keys.
+    # Window ends are ranked in blocks: no ranking is carried from one block
+    # into the next, and short blocks spread an hour's tags over many join keys.
     block = max(1, span // BLOCKS_PER_WINDOW)
-    first_start, last_start = F.ceil(F.col("_start") / F.lit(block)), F.floor((F.col("_stop") - 1) / F.lit(block))
-    block_starts = (intervals.where(first_start <= last_start)
-                             .select(F.explode(F.sequence(first_start * block, last_start * block, F.lit(block).cast("long"))).alias("_idx")))
-    points = (changes.select("_idx").unionByName(block_starts).distinct()
-              .withColumn("_bucket", F.floor(F.col("_idx") / F.lit(block))))
-    in_bucket = Window.partitionBy("_bucket").orderBy("_idx")
-    points = points.withColumn(
-        "_next", F.coalesce(F.lead("_idx").over(in_bucket), (F.col("_bucket") + 1) * block))
+    covered = _can_rank(intervals.select("*", F.explode(F.sequence(
+        F.floor(F.col("_start") / block), F.floor((F.col("_stop") - 1) / block))).alias("_bucket")), block, k)
 
-    covered = intervals.select(
-        "*", F.explode(F.sequence(F.floor(F.col("_start") / F.lit(block)), last_start)).alias("_bucket"))
+    # Rankings change where the count of a key that can be ranked does, or at the start of a block.
+    begin = F.col("_bucket") * block
+    points = covered.select("_bucket", F.explode(F.array(
+        begin, F.greatest("_start", begin), F.least("_stop", begin + block))).alias("_idx")).where(F.col("_idx") < begin + block).distinct()
+    in_bucket = Window.partitionBy("_bucket").orderBy("_idx")
+    points = points.withColumn("_next", F.coalesce(F.lead("_idx").over(in_bucket), begin + block))
     active = (covered.join(points, "_bucket")
-                     .where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_stop")))
-                     .select("_idx", "_next", "_key", "_cnt"))
-    best = top_k(active, ["_idx"], k, [F.col("_cnt").desc(), F.col("_key").asc()], rank_col="rank")
-    expanded = best.select(F.explode(F.sequence(F.col("_idx"), F.col("_next") - 1)).alias("_end"),
-                           "rank", "_key", "_cnt")
-    return expanded.select(
-        _end_ts(F.col("_end"), slide_s).alias("window_end"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("_key").alias(key),
-        F.col("_cnt").cast("long").alias("cnt"))
+                     .where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_stop"))))
+    best = top_k(active.select("_idx", "_next", "_key", "_cnt"), ["_idx"], k, [F.col("_cnt").desc(), F.col("_key").asc()], rank_col="rank")
+    return best.select(F.col("_idx").alias("first_end"), F.col("_next").alias("next_end"), F.col("rank").cast("int").alias("rank"),
+                       F.col("_key").alias(key), F.col("_cnt").cast("long").alias("cnt"))

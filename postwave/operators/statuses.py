@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.schemas import STATUS
-
 # Flat column -> SQL expression over the nested raw status.
 FLAT_COLUMNS = {
     "status_id": "status_id",
@@ -27,6 +25,10 @@ FLAT_COLUMNS = {
     "longitude": "geo_location.longitude",
     "located": "geo_location IS NOT NULL",
 }
+# The order in which deliveries of one instant are compared: by the table's
+# columns, where a missing location comes before any other.
+TIE_ORDER = ["ts", "text", "lang", "source", "user_id", "user_name", "screen_name", "profile_image_url", "user_lang",
+             "user_time_zone", "located", "latitude", "longitude"]
 
 
 def flatten(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -38,29 +40,32 @@ def flatten(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return raw.select(*[F.expr(FLAT_COLUMNS[n]).alias(n) for n in names])
 
 
-def first_deliveries(raw: DataFrame, columns: Sequence[str],
-                     with_delivery_stats: bool = False) -> DataFrame:
+def first_deliveries(raw: DataFrame, columns: Sequence[str], with_delivery_stats: bool = False,
+                     extra: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per ``status_id`` of raw statuses: the flat ``columns`` of its
     earliest delivery.  Among deliveries of one instant the row greatest in
     the other columns, in table order, counts, so every job sees the same one.
 
+    Rows are compared column by column, so the greatest row also has the
+    greatest first few columns: only columns up to the last one needed are
+    read and moved.
+
     One shuffle on ``status_id`` with a map-side partial aggregate, so that
     repeated deliveries collapse before they cross the network.  Downstream
     aggregations keyed by ``status_id`` (sentences, tags) reuse this
     partitioning without another exchange.  ``with_delivery_stats`` adds
-    ``deliveries`` (all rows, copies included) and ``last_received_at``.
+    ``deliveries`` (all rows, copies included) and ``last_received_at``;
+    ``extra`` adds aggregates over a status's deliveries by name.
     """
-    others = [f.name for f in STATUS.fields if f.name not in ("status_id", "received_at")]
-    aggs = [F.max(F.struct((-F.unix_micros("received_at")).alias("_before"), *others)).alias("_first")]
-    stats = []
+    compared = TIE_ORDER[:1 + max((TIE_ORDER.index(c) for c in columns if c in TIE_ORDER), default=-1)]
+    stats = dict(extra or {})
     if with_delivery_stats:
-        stats = ["deliveries", "last_received_at"]
-        aggs += [F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("last_received_at")]
-    first = raw.groupBy("status_id").agg(*aggs).select(
-        "status_id", F.timestamp_micros(-F.col("_first._before")).alias("received_at"),
-        *[F.col(f"_first.{c}").alias(c) for c in others], *stats)
-    names = list(dict.fromkeys(["status_id", "received_at", *columns]))
-    return first.select(*[F.expr(FLAT_COLUMNS[n]).alias(n) for n in names], *stats)
+        stats |= {"deliveries": F.count(F.lit(1)), "last_received_at": F.max("received_at")}
+    row = F.struct((-F.unix_micros("received_at")).alias("_before"), *[F.expr(FLAT_COLUMNS[c]).alias(c) for c in compared])
+    first = raw.groupBy("status_id").agg(F.max(row).alias("_first"), *[c.alias(name) for name, c in stats.items()])
+    names = dict.fromkeys(["status_id", "received_at", *columns])
+    found = {"status_id": F.col("status_id"), "received_at": F.timestamp_micros(-F.col("_first._before"))}
+    return first.select(*[found.get(c, F.col(f"_first.{c}")).alias(c) for c in names], *stats)
 
 
 def statuses(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

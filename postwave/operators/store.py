@@ -26,10 +26,12 @@ def current_versions(store: DataFrame, key: tuple[str, ...] = STORE_KEY,
 
     One shuffle on the key; the partial aggregate keeps one row per key and
     map task, so a key written many times costs no more than once per task.
-    ``columns`` names the columns to return.
+    ``columns`` names the columns to return; those after the last of them, in
+    table order, decide nothing about it and are not read.
     """
     names = list(columns) if columns else store.columns
     others = [c for c in store.columns if c not in key and c not in ("batch_id", "status_id")]
+    others = others[:1 + max((others.index(c) for c in names if c in others), default=-1)]
     resolved = store.groupBy(*key).agg(F.max(F.struct("batch_id", "status_id", *others)).alias("_v"))
     return resolved.select(*[F.col(c) if c in key else F.col(f"_v.{c}").alias(c) for c in names])
 
