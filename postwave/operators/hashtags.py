@@ -37,7 +37,8 @@ def _pane(ts: Column, slide_s: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(slide_s * MICROS)).cast("long")
 
 
-def _end_ts(index: Column, slide_s: int) -> Column:
+def window_end(index: Column, slide_s: int) -> Column:
+    """The time of a window end given in slides since the epoch."""
     return F.timestamp_micros(index * F.lit(slide_s * MICROS))
 
 
@@ -69,7 +70,7 @@ def sliding_counts_from_panes(panes: DataFrame, size_s: int, slide_s: int,
     windows = panes.select(
         F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + span)).alias("_end"), *keys, "cnt")
     return (windows.groupBy("_end", *keys).agg(F.sum("cnt").cast("long").alias("cnt"))
-                   .select(_end_ts(F.col("_end"), slide_s).alias("window_end"), *keys, "cnt"))
+                   .select(window_end(F.col("_end"), slide_s).alias("window_end"), *keys, "cnt"))
 
 
 def top_k(counts: DataFrame, group: Sequence[str], k: int, order: Sequence[Column],
@@ -138,7 +139,7 @@ def each_window_end(rankings: DataFrame, slide_s: int) -> DataFrame:
     """Rankings that hold from ``first_end`` to before ``next_end`` as one row per window end."""
     rest = [c for c in rankings.columns if c not in ("first_end", "next_end")]
     return (rankings.select(F.explode(F.sequence(F.col("first_end"), F.col("next_end") - 1)).alias("_end"), *rest)
-                    .select(_end_ts(F.col("_end"), slide_s).alias("window_end"), *rest))
+                    .select(window_end(F.col("_end"), slide_s).alias("window_end"), *rest))
 
 
 def _can_rank(covered: DataFrame, block: int, k: int) -> DataFrame:

@@ -36,6 +36,14 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _closed_leaderboard(spark: SparkSession, output: str, slide_s: int) -> trending_stream.Leaderboard:
+    """The leaderboard of a job whose source is exhausted, ranked to its last window."""
+    leaderboard = trending_stream.Leaderboard(spark, output, slide_s=slide_s)
+    last = spark.read.parquet(f"{output}/panes").agg(F.max("batch_id")).first()[0]
+    leaderboard.close((last or 0) + 1)
+    return leaderboard
+
+
 def trending_hashtags_stream(spark: SparkSession, data_dir: str, code: str | None = "en",
                              slide_s: int = 2) -> DataFrame:
     """The standalone trending job over all landed statuses: the top ten tags
@@ -44,7 +52,7 @@ def trending_hashtags_stream(spark: SparkSession, data_dir: str, code: str | Non
     source, glob = status_source(data_dir)
     _run(trending_stream.start(spark, source, f"{work}/out", f"{work}/checkpoint", code=code,
                                slide_s=slide_s, glob=glob, available_now=True))
-    return trending_stream.read_leaderboard(spark, f"{work}/out", slide_s=slide_s)
+    return _closed_leaderboard(spark, f"{work}/out", slide_s).refreshes()
 
 
 def geo_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,17 @@ def combined_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                   code=None, slide_s=1, glob=glob, available_now=True, print_lines=False)
     _run(geo)
     _run(trend)
-    return trending_stream.read_leaderboard(spark, f"{work}/trending", slide_s=1)
+    return _closed_leaderboard(spark, f"{work}/trending", slide_s=1).refreshes()
+
+
+def leaderboard_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tag entered, led and left the leaderboard that the main job
+    stores every second, over all landed statuses of any language."""
+    work = run_folder(spark, "stints")
+    source, glob = status_source(data_dir)
+    _run(trending_stream.start(spark, source, f"{work}/out", f"{work}/checkpoint", code=None, slide_s=1, glob=glob,
+                               available_now=True, print_lines=False))
+    return _closed_leaderboard(spark, f"{work}/out", slide_s=1).stints()
 
 
 def scored_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +136,9 @@ def hashtag_short_window(spark: SparkSession, data_dir: str, size_s: int = 10, s
     work = run_folder(spark, "short_window")
     source, glob = status_source(data_dir)
     _run(trending_stream.start(spark, source, f"{work}/out", f"{work}/checkpoint", code="en",
-                               size_s=size_s, slide_s=slide_s, glob=glob, available_now=True,
+                               size_s=size_s, slide_s=slide_s, k=0, glob=glob, available_now=True,
                                print_lines=False))
     from postwave.operators.hashtags import sliding_counts_from_panes
-    panes = spark.read.parquet(f"{work}/out/panes")
+    panes = spark.read.parquet(f"{work}/out/panes").select("pane", "tag", "cnt")
     return sliding_counts_from_panes(panes, size_s, slide_s)
 

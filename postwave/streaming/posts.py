@@ -14,7 +14,7 @@ from postwave.operators.statuses import FLAT_COLUMNS, flatten, located_filter
 from postwave.plans.statuses import RECORD_SOURCE, records_from
 from postwave.schemas import POST_RECORD
 from postwave.sources.tables import read_if_written
-from postwave.streaming.source import CORRUPT_COLUMN, SeenStatuses, status_stream
+from postwave.streaming.source import CORRUPT_COLUMN, mark_new_statuses, new_statuses, status_stream
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool, interval: str,
@@ -42,20 +42,22 @@ def resolve_batch_keys(records: DataFrame) -> DataFrame:
     return (records.withColumn("_n", F.row_number().over(win)).where("_n = 1").drop("_n"))
 
 
-def geo_batch(spark: SparkSession, batch: DataFrame, batch_id: int, seen: SeenStatuses,
-              lexicon: DataFrame, feed_location: str, store_location: str) -> None:
+def located_records(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The scored post records of a marked micro-batch's new located statuses."""
+    located = located_filter(new_statuses(batch, ["received_at", "located", *RECORD_SOURCE]))
+    return records_from(with_score(located, lexicon), carry=("received_at",))
+
+
+def geo_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, feed_location: str, store_location: str) -> None:
     """Score the batch's new located posts once, publish each as a feed
     message and upsert them into the store partitioned by day."""
-    new = seen.new_statuses(batch, batch_id, RECORD_SOURCE)
-    located = located_filter(new)
-    records = records_from(with_score(located, lexicon), carry=("received_at",)).persist()
+    records = located_records(batch, lexicon).persist()
     messages = feed_ops.encode_messages(records).select(
         F.lit(feed_ops.POST_CHANNEL).alias("channel"), "status_id", F.col("message").alias("payload"))
     _overwrite_batch(messages, feed_location, batch_id)
     stored = st.as_store_rows(resolve_batch_keys(records).drop("received_at"), batch_id)
     st.write_store(stored, store_location)
     records.unpersist()
-    new.unpersist()
 
 
 def start_geo(spark: SparkSession, source: str, output: str, checkpoint: str, lexicon: DataFrame, *,
@@ -64,12 +66,11 @@ def start_geo(spark: SparkSession, source: str, output: str, checkpoint: str, le
     """Start the geo job: feed messages go to ``<output>/feed`` (channel,
     status_id, payload) and store versions to ``<output>/store``."""
     lexicon = lexicon.persist()
-    seen = SeenStatuses(spark, f"{output}/seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        geo_batch(spark, batch, batch_id, seen, lexicon, f"{output}/feed", f"{output}/store")
+        geo_batch(batch, batch_id, lexicon, f"{output}/feed", f"{output}/store")
 
-    return _start(status_stream(spark, source, fmt=fmt, glob=glob), process, checkpoint,
+    return _start(mark_new_statuses(status_stream(spark, source, fmt=fmt, glob=glob)), process, checkpoint,
                   available_now, interval, query_name)
 
 
@@ -89,17 +90,15 @@ def start_scored_text(spark: SparkSession, source: str, output: str, checkpoint:
     """Pair every new status's raw text with its score as a double, write the
     pairs to ``<output>/scored`` and print the first rows of each batch."""
     lexicon = lexicon.persist()
-    seen = SeenStatuses(spark, f"{output}/seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new_statuses(batch, batch_id, ["status_id", "received_at", "text"])
-        scored = with_score(new, lexicon).select("status_id", "text", F.col("score").cast("double"))
+        new = new_statuses(batch, ["text"])
+        scored = with_score(new, lexicon).select("status_id", "text", F.col("score").cast("double")).persist()
         _overwrite_batch(scored, f"{output}/scored", batch_id)
-        spark.read.parquet(f"{output}/scored").where(F.col("batch_id") == batch_id) \
-            .drop("batch_id").show(preview_rows, truncate=False)
-        new.unpersist()
+        scored.show(preview_rows, truncate=False)
+        scored.unpersist()
 
-    return _start(status_stream(spark, source, fmt=fmt, glob=glob), process, checkpoint,
+    return _start(mark_new_statuses(status_stream(spark, source, fmt=fmt, glob=glob, columns=["text"])), process, checkpoint,
                   available_now, interval)
 
 
@@ -116,11 +115,9 @@ def start_hourly(spark: SparkSession, source: str, output: str, checkpoint: str,
     partition; an hour is emitted to ``<output>/closed`` once the arrival
     clock passes its end plus the grace period."""
     lexicon = lexicon.persist()
-    seen = SeenStatuses(spark, f"{output}/seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new_statuses(batch, batch_id, ["status_id", "received_at", "ts", "text"])
-        scored = with_score(new, lexicon)
+        scored = with_score(new_statuses(batch, ["ts", "text"]), lexicon)
         hour = F.date_trunc("hour", "ts")
         deadline = hour + F.expr(f"INTERVAL {3600 + LATE_GRACE_SECONDS} SECONDS")
         on_time = F.col("received_at") < deadline
@@ -133,9 +130,8 @@ def start_hourly(spark: SparkSession, source: str, output: str, checkpoint: str,
             F.max("received_at").alias("clock"))
         _overwrite_batch(partial, f"{output}/partials", batch_id)
         emit_closed_hours(spark, output, batch_id)
-        new.unpersist()
 
-    return _start(status_stream(spark, source, fmt=fmt, glob=glob), process, checkpoint,
+    return _start(mark_new_statuses(status_stream(spark, source, fmt=fmt, glob=glob, columns=["ts", "text"])), process, checkpoint,
                   available_now, interval)
 
 

@@ -1,82 +1,172 @@
 """The trending-hashtag stream: the top tags of the trailing hour of arrivals.
 
 Every micro-batch counts its new statuses' tags per pane (one slide of
-arrival time) and overwrites ``panes/batch_id=N``; the leaderboard of every
-window end is ranked from the pane table (see
-:func:`postwave.operators.hashtags.top_k_from_panes`).  Each refresh prints
-the current window's leaderboard as ``#tag, (N tweets)`` lines.
+arrival time) and ranks the window ends it reaches, from the panes of their
+windows alone.  Rankings are stored as ranges of window ends over which they
+hold, so readers fetch the leaderboard of any refresh, or a tag's time on it,
+without ranking again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postwave.operators.feed import leaderboard_line
-from postwave.operators.hashtags import hashtags, pane_counts, top_k_from_panes
+from postwave.operators.hashtags import each_window_end, hashtags, pane_counts, rankings_from_panes, window_end
 from postwave.operators.statuses import language_filter
-from postwave.streaming.source import SeenStatuses, status_stream
+from postwave.sources.tables import read_if_written
+from postwave.streaming.source import mark_new_statuses, new_statuses, status_stream
 
 HOUR = 3600
+# Hours of panes read folder by folder; a longer stretch is read as a whole.
+FEW_HOURS = 24
 
 
-def write_panes(statuses: DataFrame, batch_id: int, output: str, code: str | None,
-                slide_s: int) -> None:
-    """Count the batch's tags per (pane, tag) and overwrite its partition."""
-    tags = hashtags(language_filter(statuses, code), carry=["status_id", "received_at"])
-    panes = pane_counts(tags, "received_at", slide_s).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(f"{output}/panes")
+def _overwrite(df: DataFrame, location: str, batch_id: int) -> None:
+    """Write ``df`` by hour and batch, replacing what the batch wrote there before."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(location))
 
 
-def read_leaderboard(spark: SparkSession, output: str, size_s: int = HOUR, slide_s: int = 2,
-                     k: int = 10) -> DataFrame:
-    """``window_end, rank, tag, cnt`` for every window end with a tag."""
-    panes = spark.read.parquet(f"{output}/panes").select("pane", F.col("tag").alias("_key"), "cnt")
-    return top_k_from_panes(panes, size_s, slide_s, k)
+def _hour(index: Column, slide_s: int) -> Column:
+    return F.floor(index * slide_s / HOUR)
 
 
-def print_refresh(spark: SparkSession, output: str, batch_id: int, size_s: int,
-                  slide_s: int, k: int) -> None:
-    """Print the leaderboard of the latest window end touched by the batch.
+class Leaderboard:
+    """The stored top ``k`` of every window end, under ``output``.
 
-    Only the panes inside that one window are read (pruned by ``pane``).
+    ``panes`` counts tags per slide of arrival time and ``rankings`` holds the
+    leaderboards; both are partitioned by hour and micro-batch.  With ``k`` 0
+    tags are only counted.
     """
-    latest = (spark.read.parquet(f"{output}/panes").where(F.col("batch_id") == batch_id)
-              .agg(F.max("pane")).first()[0])
-    if latest is None:
-        return
-    span = size_s // slide_s
-    end = latest + 1
-    window = (spark.read.parquet(f"{output}/panes")
-              .where((F.col("pane") >= end - span) & (F.col("pane") < end))
-              .groupBy("tag").agg(F.sum("cnt").alias("cnt"))
-              .orderBy(F.col("cnt").desc(), F.col("tag").asc()).limit(k))
-    for row in window.select(leaderboard_line().alias("line")).collect():
-        print(row["line"])
+
+    def __init__(self, spark: SparkSession, output: str, size_s: int = HOUR, slide_s: int = 2, k: int = 10):
+        self.spark, self.output, self.size_s, self.slide_s, self.k = spark, output, size_s, slide_s, k
+        self._last_end: int | None = None
+
+    def add(self, statuses: DataFrame, batch_id: int) -> DataFrame | None:
+        """Count the tags of a micro-batch's new ``statuses`` and rank the
+        window ends from the last refresh to the batch's latest arrival, or
+        from its earliest one if that is older.  Returns the leaderboard of the
+        latest end, or None while no tag has arrived."""
+        tags = hashtags(statuses, carry=["status_id", "received_at"])
+        panes = pane_counts(tags, "received_at", self.slide_s).persist()
+        low, high = panes.agg(F.min("pane"), F.max("pane")).first()
+        _overwrite(panes.withColumn("hour", _hour(F.col("pane"), self.slide_s)), f"{self.output}/panes", batch_id)
+        panes.unpersist()
+        if self._last_end is None:
+            self._last_end = self._end_before(batch_id)
+        if low is None or not self.k:
+            return None
+        first, last = low + 1, high + 1
+        if self._last_end is not None:
+            first, last = min(first, self._last_end + 1), max(last, self._last_end)
+        board = self._rank(first, last, batch_id)
+        self._last_end = last
+        return board.where(F.col("next_end") == last + 1).select("rank", "tag", "cnt")
+
+    def close(self, batch_id: int) -> None:
+        """Rank the ends after the last arrival too, until its window is empty."""
+        last = self._end_before(batch_id)
+        if last is not None:
+            self._rank(last + 1, last - 1 + self.size_s // self.slide_s, batch_id)
+
+    def _end_before(self, batch_id: int) -> int | None:
+        """The window end that earlier batches reached; read once after a restart."""
+        panes = read_if_written(self.spark, f"{self.output}/panes")
+        latest = panes and panes.where(F.col("batch_id") < batch_id).agg(F.max("pane")).first()[0]
+        return None if latest is None else latest + 1
+
+    def _rank(self, first: int, last: int, batch_id: int) -> DataFrame:
+        """Store and return the rankings of the ends from ``first`` to ``last``."""
+        panes = self._panes(first - self.size_s // self.slide_s, last - 1)
+        found = rankings_from_panes(panes, self.size_s, self.slide_s, self.k).select(
+            F.greatest("first_end", F.lit(first)).alias("first_end"), F.least("next_end", F.lit(last + 1)).alias("next_end"),
+            "rank", "tag", "cnt", F.lit(first).cast("long").alias("since")).where("first_end < next_end").persist()
+        _overwrite(found.withColumn("hour", _hour(F.col("first_end"), self.slide_s)), f"{self.output}/rankings", batch_id)
+        return found
+
+    def _panes(self, low: int, high: int) -> DataFrame:
+        """Pane counts from ``low`` to ``high``, without listing other hours if they are few."""
+        hours = range(low * self.slide_s // HOUR, high * self.slide_s // HOUR + 1)
+        folders = [f"{self.output}/panes/hour={h}" for h in hours] if len(hours) <= FEW_HOURS else [f"{self.output}/panes"]
+        parts = [part.select("pane", F.col("tag").alias("_key"), "cnt") for part in
+                 (read_if_written(self.spark, folder) for folder in folders) if part is not None]
+        panes = parts[0]
+        for part in parts[1:]:
+            panes = panes.union(part)
+        return panes.where(F.col("pane").between(low, high))
+
+    def rankings(self) -> DataFrame:
+        """``hour, first_end, next_end, rank, tag, cnt``, each window end as the
+        last batch that ranked it left it."""
+        stored = self.spark.read.parquet(f"{self.output}/rankings")
+        later = Window.partitionBy("hour").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+        batches = (stored.groupBy("hour", "batch_id").agg(F.min("since").alias("since"))
+                         .select("hour", "batch_id", F.min("since").over(later).alias("_until")))
+        return (stored.join(batches, ["hour", "batch_id"]).withColumn("next_end", F.least("next_end", "_until"))
+                      .where("first_end < next_end").select("hour", "first_end", "next_end", "rank", "tag", "cnt"))
+
+    def refreshes(self) -> DataFrame:
+        """``window_end, rank, tag, cnt`` of every stored refresh."""
+        return each_window_end(self.rankings().drop("hour"), self.slide_s)
+
+    def at(self, moment: datetime) -> DataFrame:
+        """``rank, tag, cnt`` of the refresh at or last before ``moment`` (UTC if it has no zone)."""
+        if moment.tzinfo is None:
+            moment = moment.replace(tzinfo=timezone.utc)
+        end = int(moment.timestamp() // self.slide_s)
+        found = self.rankings().where(F.col("hour") == end * self.slide_s // HOUR)
+        return found.where((F.col("first_end") <= end) & (F.col("next_end") > end)).select("rank", "tag", "cnt")
+
+    def stints(self) -> DataFrame:
+        """Every unbroken stay of a tag: ``tag, entered_at, left_at, best_rank, peak_cnt, peak_at``.
+
+        Stays are joined within each hour first, so a tag that never leaves is
+        a row an hour when its hours are joined.
+        """
+        stays = self.rankings().select("hour", "tag", "first_end", "next_end", F.col("rank").alias("best_rank"),
+                                       F.struct("cnt", (-F.col("first_end")).alias("before")).alias("peak"))
+        stays = _joined(_joined(stays, ["tag", "hour"]), ["tag"])
+        return stays.select(
+            "tag", window_end(F.col("first_end"), self.slide_s).alias("entered_at"),
+            window_end(F.col("next_end") - 1, self.slide_s).alias("left_at"), "best_rank", F.col("peak.cnt").alias("peak_cnt"),
+            window_end(-F.col("peak.before"), self.slide_s).alias("peak_at"))
+
+
+def _joined(stays: DataFrame, keys: list[str]) -> DataFrame:
+    """Join stays of the same ``keys`` that follow each other without a gap."""
+    in_order = Window.partitionBy(*keys).orderBy("first_end")
+    opens = F.coalesce(F.col("first_end") > F.lag("next_end").over(in_order), F.lit(True))
+    return (stays.withColumn("_opens", opens.cast("int")).withColumn("_stay", F.sum("_opens").over(in_order))
+                 .groupBy(*keys, "_stay").agg(F.min("first_end").alias("first_end"), F.max("next_end").alias("next_end"),
+                                              F.min("best_rank").alias("best_rank"), F.max("peak").alias("peak"))
+                 .drop("_stay"))
 
 
 def start(spark: SparkSession, source: str, output: str, checkpoint: str, *, code: str | None = "en",
           size_s: int = HOUR, slide_s: int = 2, k: int = 10, glob: str | None = None,
           fmt: str = "parquet", available_now: bool = False, print_lines: bool = True,
-          query_name: str | None = None) -> StreamingQuery:
-    """Start the trending job: ``source`` holds landed status files, panes go
-    to ``output`` and progress to ``checkpoint``.  With ``available_now``
-    the job processes what has landed and stops; otherwise it refreshes every
-    ``slide_s`` seconds until stopped."""
-    seen = SeenStatuses(spark, f"{output}/seen")
+          query_name: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the trending job: ``source`` holds landed status files, the
+    :class:`Leaderboard` goes to ``output`` and progress to ``checkpoint``.
+    With ``available_now`` the job processes what has landed and stops;
+    otherwise it refreshes every ``slide_s`` seconds until stopped."""
     cols = ["status_id", "received_at", "text"] + (["lang", "user_lang"] if code is not None else [])
+    leaderboard = Leaderboard(spark, output, size_s, slide_s, k)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new_statuses(batch, batch_id, cols)
-        write_panes(new, batch_id, output, code, slide_s)
-        if print_lines:
-            print_refresh(spark, output, batch_id, size_s, slide_s, k)
-        new.unpersist()
-
-    writer = (status_stream(spark, source, fmt=fmt, glob=glob).writeStream
-              .foreachBatch(process).option("checkpointLocation", checkpoint))
+        board = leaderboard.add(language_filter(new_statuses(batch, cols), code), batch_id)
+        if print_lines and board is not None:
+            for row in board.orderBy("rank").select(leaderboard_line().alias("line")).collect():
+                print(row["line"])
+
+    stream = status_stream(spark, source, fmt=fmt, glob=glob, columns=cols, max_files_per_trigger=max_files_per_trigger)
+    writer = mark_new_statuses(stream).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else \

@@ -9,7 +9,7 @@ from postwave.operators.statuses import first_deliveries
 from postwave.operators.store import current_versions
 from postwave.schemas import POST_STORE, STATUS
 from postwave.streaming import posts
-from postwave.streaming.source import SeenStatuses
+from postwave.streaming.source import mark_new_statuses, new_statuses, status_stream
 
 START = datetime(2026, 3, 1)
 
@@ -21,13 +21,16 @@ def _status(status_id, received_at, text="made up #tag", ts=START):
 
 
 def test_status_redelivered_after_ten_days_counts_once(spark, workdir):
-    seen = SeenStatuses(spark, f"{workdir}/seen")
-    first = spark.createDataFrame([_status(1, START), _status(2, START)], STATUS)
-    again = spark.createDataFrame([_status(1, START + timedelta(days=10)), _status(3, START + timedelta(days=10))], STATUS)
-    assert {r.status_id for r in seen.new_statuses(first, 0, ["text"]).collect()} == {1, 2}
-    assert {r.status_id for r in seen.new_statuses(again, 1, ["text"]).collect()} == {3}
-    # a retried batch finds the same statuses
-    assert {r.status_id for r in seen.new_statuses(again, 1, ["text"]).collect()} == {3}
+    later = START + timedelta(days=10)
+    found = []
+    for rows in ([_status(1, START), _status(2, START + timedelta(1)), _status(2, START)], [_status(1, later), _status(3, later)]):
+        spark.createDataFrame(rows, STATUS).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        stream = mark_new_statuses(status_stream(spark, f"{workdir}/in", columns=["text"]))
+        # A batch that runs twice finds the same statuses.
+        stream.writeStream.foreachBatch(lambda batch, _: found.extend(
+            sorted((r.status_id, r.received_at) for r in new_statuses(batch, ["text"]).collect()) for _ in range(2))).option(
+            "checkpointLocation", f"{workdir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert found == [[(1, START), (2, START)]] * 2 + [[(3, later)]] * 2
 
 
 def test_greatest_of_equally_early_deliveries_wins(spark):

@@ -43,7 +43,8 @@ def test_trending_stream_equals_batch_across_restart(spark, data_root, workdir):
     _copy_parts(parts[2:], source)
     # Restart on the same checkpoint: only the new file is read.
     trending.start(spark, source, out, ckpt, available_now=True, print_lines=False).awaitTermination()
-    streamed = trending.read_leaderboard(spark, out)
+    trending.Leaderboard(spark, out).close(2)
+    streamed = trending.Leaderboard(spark, out).refreshes()
     batch = hashtags.trending(spark, f"{data_root}/sf0.001")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
