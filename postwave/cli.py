@@ -6,7 +6,7 @@
     python -m postwave.cli scored    --source DIR --output DIR --checkpoint DIR --lexicon PATH
     python -m postwave.cli hourly    --source DIR --output DIR --checkpoint DIR --lexicon PATH
     python -m postwave.cli ingest    --source DIR --output DIR --checkpoint DIR [--format json]
-    python -m postwave.cli preview   --source DIR --checkpoint DIR
+    python -m postwave.cli preview   --source DIR --output DIR --checkpoint DIR
     python -m postwave.cli report    --store DIR
 
 Streaming jobs run until stopped (or, with ``--available-now``, until the
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         run_report(spark, args.store)
         return
     if args.job == "preview":
-        posts.start_preview(spark, args.source, args.checkpoint, **common).awaitTermination()
+        posts.start_preview(spark, args.source, args.output, args.checkpoint, **common).awaitTermination()
         return
     if args.job == "trending":
         code = None if args.language == "all" else args.language

@@ -40,6 +40,11 @@ def encode_messages(records: DataFrame, key: str = "status_id") -> DataFrame:
     return records.select(key, F.concat_ws("|", *[field(n) for n in MESSAGE_FIELDS]).alias("message"))
 
 
+def feed_messages(records: DataFrame) -> DataFrame:
+    """``channel, status_id, payload`` of post records for the live feed."""
+    return encode_messages(records).select(F.lit(POST_CHANNEL).alias("channel"), "status_id", F.col("message").alias("payload"))
+
+
 def _parse_date(text):
     parts = F.regexp_extract_all(text, F.lit(_DATE_RE), 0)
     matched = F.size(parts) == 1

@@ -73,6 +73,22 @@ def sliding_counts_from_panes(panes: DataFrame, size_s: int, slide_s: int,
                    .select(window_end(F.col("_end"), slide_s).alias("window_end"), *keys, "cnt"))
 
 
+def bursts(events: DataFrame, time_col: str, factor: float, min_count: int, key: str = "tag") -> DataFrame:
+    """``hour_start, <key>, cnt, trailing_mean`` of every hour in which a key
+    occurs ``min_count`` times or more and at least ``factor`` times its mean
+    over the 24 hours before, in which hours without it count as 0.
+
+    Hourly counts are summed over a range of time, not of rows, so missing
+    hours need no rows of their own.
+    """
+    hours = events.groupBy(F.date_trunc("hour", time_col).alias("hour_start"), key).agg(F.count(F.lit(1)).alias("cnt"))
+    day_before = Window.partitionBy(key).orderBy(F.unix_seconds("hour_start")).rangeBetween(-24 * 3600, -1)
+    mean = F.coalesce(F.sum("cnt").over(day_before), F.lit(0)) / 24
+    return (hours.withColumn("trailing_mean", mean)
+                 .where((F.col("cnt") >= min_count) & (F.col("cnt") >= factor * F.col("trailing_mean")))
+                 .select("hour_start", key, "cnt", "trailing_mean"))
+
+
 def top_k(counts: DataFrame, group: Sequence[str], k: int, order: Sequence[Column],
           rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1.

@@ -37,6 +37,19 @@ def influence(mentions: DataFrame) -> DataFrame:
         F.count("author_id").alias("mentioners"), F.sum("_n").alias("mentions"))
 
 
+def _partitioned(df: DataFrame, key: str) -> DataFrame:
+    """``df`` kept sorted and partitioned by ``key``, as joins on it need it."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key).persist()
+
+
+def spread(weighted: DataFrame, nodes: DataFrame, y: DataFrame) -> DataFrame:
+    """One step of :func:`pagerank`: what every node receives over the edges, plus 1."""
+    received = (weighted.join(y.select(F.col("node").alias("src"), "y"), "src")
+                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("_w") * F.col("y")).alias("_in")))
+    return nodes.join(received, "node", "left").select("node", (F.lit(1.0) + F.coalesce("_in", F.lit(0.0))).alias("y"))
+
+
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
              tol: float = 1e-13, max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """PageRank of every node of a directed graph ``edges(src, dst)``.
@@ -45,28 +58,23 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     teleports are uniform, so the PageRank vector is proportional to the
     solution ``y`` of ``y = damping * M y + 1`` (``M`` the column-stochastic
     link matrix with empty dangling columns); the dangling mass only rescales
-    it.  Iterating that equation needs no global scalar per step: each
-    iteration is one join of the cached, source-partitioned edge table with
-    ``y`` and one aggregate by destination.  Every ``check_every`` iterations
+    it.  Iterating that equation needs no global scalar per step.  Edges are
+    partitioned by source and nodes by name once, with as many partitions as
+    shuffles have, so an iteration moves nothing but the partial sums by
+    destination.  Every ``check_every`` iterations
     lineage is cut with ``checkpoint()`` and the relative L1 change is
     measured; iteration stops below ``tol``.  The result is ``y`` normalised
     to sum to 1.
     """
     checkpoint_root(spark)
-    edges = edges.select("src", "dst").distinct()
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-                  .distinct().checkpoint())
+    edges = edges.select("src", "dst").distinct().checkpoint()
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = (edges.join(outdeg, "src")
-                     .select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
-                     .repartition("src").checkpoint())
+    nodes = _partitioned(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct(), "node")
+    weighted = _partitioned(edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w")), "src")
     y = nodes.select("node", F.lit(1.0).alias("y"))
     previous = y
     for i in range(1, max_iter + 1):
-        contrib = (weighted.join(y.select(F.col("node").alias("src"), "y"), "src")
-                           .groupBy("dst").agg(F.sum(F.col("_w") * F.col("y")).alias("_in")))
-        y = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                  .select("node", (F.lit(1.0) + F.coalesce(F.col("_in"), F.lit(0.0))).alias("y")))
+        y = spread(weighted, nodes, y)
         if i % check_every and i != max_iter:
             continue
         y = y.checkpoint()
@@ -78,5 +86,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
             break
     else:
         raise RuntimeError(f"PageRank did not converge within {max_iter} iterations")
+    weighted.unpersist()
+    nodes.unpersist()
     total = y.agg(F.sum("y")).first()[0] or 1.0
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))

@@ -10,7 +10,7 @@ from postwave.operators.hashtags import ranked, sliding_counts, sliding_top_k, t
 from postwave.operators.statuses import language_filter
 from postwave.plans.common import posts, status_tags
 from postwave.operators import hashtags as tag_ops
-
+from postwave.sources import read_statuses
 
 
 def tag_order():
@@ -110,6 +110,20 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("statuses"))
 
 
+def hashtag_bursts(spark: SparkSession, data_dir: str, factor: float = 5, min_count: int = 5) -> DataFrame:
+    """Hours in which a tag is used ``factor`` times as often as in the mean
+    hour of the day before, and ``min_count`` times at least.
+
+    Hours that start less than a day after the stream's first arrival have no
+    whole day before them and are left out.
+    """
+    tags = status_tags(spark, data_dir, carry=["status_id", "ts"])
+    first = read_statuses(spark, data_dir).agg(F.min("received_at").alias("first"))
+    bursts = tag_ops.bursts(tags, "ts", factor, min_count)
+    # One row: the earliest arrival.
+    return bursts.join(F.broadcast(first), F.col("hour_start") >= F.col("first") + F.expr("INTERVAL 24 HOURS")).drop("first")
+
+
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct tags per UTC day of ts (HyperLogLog++, relative
     standard deviation ``rsd``; the sketch is fixed-size per day)."""
@@ -135,7 +149,7 @@ def hashtag_heavy_hitters(spark: SparkSession, data_dir: str, support: float = 0
     ``1 / support`` tags can pass the threshold, so the result is bounded.
     """
     tags = status_tags(spark, data_dir)
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("est_cnt"))
+    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("est_cnt")).persist()
     total = counts.agg(F.sum("est_cnt")).first()[0] or 0
     kept = counts.where(F.col("est_cnt") >= F.lit(support * total))
     return ranked(kept, max_tags, [F.col("est_cnt").desc(), F.col("tag").asc()]).select("tag", "est_cnt")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.text import is_blank
 from postwave.operators import store as st
 from postwave.operators.hashtags import ranked
+from postwave.operators.sentiment import with_score
+from postwave.plans.common import lexicon
 from postwave.plans.statuses import post_record_frame
 from postwave.schemas import POST_STORE_COLUMNS
 from postwave.session import run_folder
@@ -163,6 +167,68 @@ def post_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_post_store(spark, merged).select(*[c for c in POST_STORE_COLUMNS if c != "batch_id"])
 
 
+def erase(spark: SparkSession, location: str, author: int) -> int:
+    """Erase every stored version of the posts of ``author`` (an author id)
+    from the store at ``location``; returns how many folders were rewritten.
+
+    Only folders with a file that holds the author are read in full and
+    written again, without the author's rows, so no old file keeps them.  The
+    rows to keep are first written aside under the checkpoint folder, where
+    they stay, so a job that dies half-way can be repeated without loss.
+    """
+    store = spark.read.parquet(location)
+    some_file = store.select("_metadata.file_path").first()
+    if some_file is None:
+        return 0
+    parts = [c for c in ("day", "batch_id") if f"/{c}=" in some_file[0]]
+    kept_at = f"{run_folder(spark, 'erase')}/kept"
+    # A cached table would be read again once the store has changed.
+    held = store.where(F.col("id") == author).select(*parts).distinct().checkpoint()
+    store.where(F.col("id") != author).join(F.broadcast(held), parts, "left_semi").write.partitionBy(*parts).parquet(kept_at)
+    kept = read_if_written(spark, kept_at)
+    emptied = held
+    if kept is not None:
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(location)
+        emptied = held.join(kept.select(*parts).distinct(), parts, "left_anti")
+    # Nothing replaces a folder that held this author alone: write it without rows.
+    for row in emptied.toLocalIterator():
+        folder = "/".join(f"{c}={row[c]}" for c in parts)
+        store.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
+    return held.count()
+
+
+def erase_author(spark: SparkSession, data_dir: str, author: int = 1001) -> DataFrame:
+    """Erase one author from a copy of the post store and return its current posts."""
+    location = f"{run_folder(spark, 'erase_author')}/store"
+    st.write_store(store_rows(spark, data_dir), location, ("day",))
+    erase(spark, location, author)
+    return st.current_versions(read_post_store(spark, location))
+
+
+def rescore(spark: SparkSession, locations: list[str], lexicon: DataFrame) -> DataFrame:
+    """Score the current posts of a store kept at ``locations`` again and write
+    those whose score changed to the last location, as one new batch later
+    than all others.  Returns ``date, user, status_id, old_score, new_score``;
+    a second run finds nothing to change."""
+    versions = [read_post_store(spark, location) for location in locations if read_if_written(spark, location) is not None]
+    current = st.current_versions(reduce(DataFrame.unionByName, versions))
+    keyed = current.withColumn("_key", F.struct(*st.STORE_KEY)).withColumnRenamed("score", "_old")
+    changed = with_score(keyed, lexicon, key="_key").where(~F.col("score").eqNullSafe(F.col("_old")))
+    batch_id = next_batch_id(spark, *locations)
+    changes = f"{run_folder(spark, 'rescore')}/changes"
+    changed.drop("_key").write.parquet(changes)
+    changed = spark.read.parquet(changes)
+    st.write_store(changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*POST_STORE_COLUMNS), locations[-1])
+    return changed.select(*st.STORE_KEY, "status_id", F.col("_old").alias("old_score"), F.col("score").alias("new_score"))
+
+
+def store_rescore(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the stored posts with the present word list; changed ones are
+    written next to the given store as a new batch."""
+    batches = f"{output or run_folder(spark, 'store_rescore')}/batches"
+    return rescore(spark, [table_path(data_dir, "post_store"), batches], lexicon(spark, data_dir))
+
+
 def store_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the post store into a new location and read it back."""
     target = (output or run_folder(spark, "store_compaction")) + "/compacted"

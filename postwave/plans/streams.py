@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postwave.plans.common import lexicon
 from postwave.session import run_folder
 from postwave.streaming import posts as post_streams
+from postwave.streaming import publish
 from postwave.streaming import trending as trending_stream
 
 
@@ -120,14 +121,20 @@ def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the first ten rows of each micro-batch; returns the rows the
-    stream delivered, as the console saw them."""
+    """Print the first ten rows of each micro-batch; returns the printed rows."""
     work = run_folder(spark, "preview")
     source, glob = status_source(data_dir)
-    _run(post_streams.start_preview(spark, source, f"{work}/checkpoint", glob=glob, available_now=True))
-    from postwave.operators.statuses import flatten
-    from postwave.sources import read_statuses
-    return flatten(read_statuses(spark, data_dir), ["status_id", "received_at", "lang", "user_name", "text"])
+    _run(post_streams.start_preview(spark, source, work, f"{work}/checkpoint", glob=glob, available_now=True))
+    return spark.read.parquet(f"{work}/preview").drop("batch_id")
+
+
+def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every located status to a client that records it; returns the record."""
+    work = run_folder(spark, "feed_publish")
+    source, glob = status_source(data_dir)
+    _run(publish.start(spark, source, f"{work}/delivered", f"{work}/checkpoint", lexicon(spark, data_dir),
+                       publish.RecordingPublisher(f"{work}/sent"), glob=glob, available_now=True))
+    return spark.read.schema("channel string, payload string").json(f"{work}/sent")
 
 
 def hashtag_short_window(spark: SparkSession, data_dir: str, size_s: int = 10, slide_s: int = 2) -> DataFrame:

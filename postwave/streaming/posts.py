@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from postwave.operators import feed as feed_ops
+from postwave.functions.text import jvm_trim
 from postwave.operators import store as st
+from postwave.operators.feed import feed_messages
 from postwave.operators.sentiment import UNKNOWN_SCORE, with_score
 from postwave.operators.statuses import FLAT_COLUMNS, flatten, located_filter
 from postwave.plans.statuses import RECORD_SOURCE, records_from
-from postwave.schemas import POST_RECORD
+from postwave.schemas import POST_RECORD, STATUS
 from postwave.sources.tables import read_if_written
 from postwave.streaming.source import CORRUPT_COLUMN, mark_new_statuses, new_statuses, status_stream
 
@@ -52,9 +54,7 @@ def geo_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, feed_location
     """Score the batch's new located posts once, publish each as a feed
     message and upsert them into the store partitioned by day."""
     records = located_records(batch, lexicon).persist()
-    messages = feed_ops.encode_messages(records).select(
-        F.lit(feed_ops.POST_CHANNEL).alias("channel"), "status_id", F.col("message").alias("payload"))
-    _overwrite_batch(messages, feed_location, batch_id)
+    _overwrite_batch(feed_messages(records), feed_location, batch_id)
     stored = st.as_store_rows(resolve_batch_keys(records).drop("received_at"), batch_id)
     st.write_store(stored, store_location)
     records.unpersist()
@@ -206,13 +206,53 @@ def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
     return _start(stream, process, checkpoint, available_now, interval)
 
 
-def start_preview(spark: SparkSession, source: str, checkpoint: str, *, glob: str | None = None,
+def start_preview(spark: SparkSession, source: str, output: str, checkpoint: str, *, glob: str | None = None,
                   fmt: str = "parquet", rows: int = 10, available_now: bool = False,
-                  interval: str = "2 seconds") -> StreamingQuery:
-    """Print the first ``rows`` rows of each micro-batch to the console."""
-    stream = flatten(status_stream(spark, source, fmt=fmt, glob=glob),
+                  interval: str = "2 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of each micro-batch to the console and
+    keep what was printed, by batch, in ``<output>/preview``."""
+    stream = flatten(status_stream(spark, source, fmt=fmt, glob=glob, max_files_per_trigger=max_files_per_trigger),
                      ["status_id", "received_at", "lang", "user_name", "text"])
-    writer = (stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        shown = batch.limit(rows).persist()
+        shown.show(rows, truncate=False)
+        _overwrite_batch(shown, f"{output}/preview", batch_id)
+        shown.unpersist()
+
+    return _start(stream, process, checkpoint, available_now, interval)
+
+
+# --- messages of a topic ------------------------------------------------------------
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """``value`` and ``status`` of JSON messages under the declared status schema.
+
+    ``status`` is null where the value is no complete JSON object or a field
+    does not fit its type.  Missing fields are null.
+    """
+    schema = StructType([*STATUS.fields, StructField(CORRUPT_COLUMN, StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "timeZone": "UTC"}
+    value = F.col("value").cast("string")
+    parsed = messages.select(value.alias("value"), F.from_json(value, schema, options).alias("status"))
+    bad = ~jvm_trim("value").startswith("{") | F.col(f"status.{CORRUPT_COLUMN}").isNotNull()
+    return parsed.select("value", F.when(~bad, F.col("status")).alias("status"))
+
+
+def start_topic_ingest(messages: DataFrame, output: str, checkpoint: str, *, available_now: bool = False,
+                       interval: str = "10 seconds") -> StreamingQuery:
+    """Append the statuses of a stream of messages, whose ``value`` is a status
+    as JSON, to ``<output>/raw`` and bad messages unchanged to ``<output>/quarantine``.
+
+    ``messages`` may come from any source, such as
+    ``spark.readStream.format("kafka")``.  Every message gives one row; a batch
+    that runs again replaces its own.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch).persist()
+        good = parsed.where(F.col("status").isNotNull()).select("status.*")
+        _overwrite_batch(flatten(good), f"{output}/raw", batch_id)
+        _overwrite_batch(parsed.where(F.col("status").isNull()).select("value"), f"{output}/quarantine", batch_id)
+        parsed.unpersist()
+
+    return _start(messages.select("value"), process, checkpoint, available_now, interval)

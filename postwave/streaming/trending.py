@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,84 +22,81 @@ from postwave.sources.tables import read_if_written
 from postwave.streaming.source import mark_new_statuses, new_statuses, status_stream
 
 HOUR = 3600
-# Hours of panes read folder by folder; a longer stretch is read as a whole.
-FEW_HOURS = 24
 
 
 def _overwrite(df: DataFrame, location: str, batch_id: int) -> None:
-    """Write ``df`` by hour and batch, replacing what the batch wrote there before."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(location))
-
-
-def _hour(index: Column, slide_s: int) -> Column:
-    return F.floor(index * slide_s / HOUR)
+    """Write ``df`` as batch ``batch_id``, replacing what the batch wrote there before."""
+    df.hint("rebalance").write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
 
 class Leaderboard:
     """The stored top ``k`` of every window end, under ``output``.
 
     ``panes`` counts tags per slide of arrival time and ``rankings`` holds the
-    leaderboards; both are partitioned by hour and micro-batch.  With ``k`` 0
-    tags are only counted.
+    leaderboards, one folder a micro-batch.  ``recent`` has the panes that the
+    next refresh still needs, so a refresh costs the same however long the job
+    has run.  With ``k`` 0 tags are only counted.
     """
 
     def __init__(self, spark: SparkSession, output: str, size_s: int = HOUR, slide_s: int = 2, k: int = 10):
         self.spark, self.output, self.size_s, self.slide_s, self.k = spark, output, size_s, slide_s, k
-        self._last_end: int | None = None
+        self._span = size_s // slide_s
+        # The last batch with a tag and the window end it reached; None before the first and after a restart.
+        self._reached: tuple[int, int] | None = None
 
     def add(self, statuses: DataFrame, batch_id: int) -> DataFrame | None:
         """Count the tags of a micro-batch's new ``statuses`` and rank the
         window ends from the last refresh to the batch's latest arrival, or
         from its earliest one if that is older.  Returns the leaderboard of the
-        latest end, or None while no tag has arrived."""
+        latest end, or None if the batch has no tag."""
         tags = hashtags(statuses, carry=["status_id", "received_at"])
         panes = pane_counts(tags, "received_at", self.slide_s).persist()
         low, high = panes.agg(F.min("pane"), F.max("pane")).first()
-        _overwrite(panes.withColumn("hour", _hour(F.col("pane"), self.slide_s)), f"{self.output}/panes", batch_id)
-        panes.unpersist()
-        if self._last_end is None:
-            self._last_end = self._end_before(batch_id)
-        if low is None or not self.k:
+        if low is None:
+            return None
+        _overwrite(panes, f"{self.output}/panes", batch_id)
+        if not self.k:
             return None
         first, last = low + 1, high + 1
-        if self._last_end is not None:
-            first, last = min(first, self._last_end + 1), max(last, self._last_end)
-        board = self._rank(first, last, batch_id)
-        self._last_end = last
+        if (reached := self._reached or self._recall(batch_id)) is not None:
+            first, last = min(first, reached[1] + 1), max(last, reached[1])
+            panes = panes.union(self._earlier(first, reached, batch_id))
+        board = self._rank(panes, first, last, batch_id)
+        _overwrite(panes.where(F.col("pane") > last - self._span), f"{self.output}/recent", batch_id)
+        self._reached = batch_id, last
         return board.where(F.col("next_end") == last + 1).select("rank", "tag", "cnt")
 
     def close(self, batch_id: int) -> None:
         """Rank the ends after the last arrival too, until its window is empty."""
-        last = self._end_before(batch_id)
-        if last is not None:
-            self._rank(last + 1, last - 1 + self.size_s // self.slide_s, batch_id)
+        reached = self._recall(batch_id)
+        if reached is not None:
+            self._rank(self._earlier(reached[1] + 1, reached, batch_id), reached[1] + 1, reached[1] - 1 + self._span, batch_id)
 
-    def _end_before(self, batch_id: int) -> int | None:
-        """The window end that earlier batches reached; read once after a restart."""
+    def _recall(self, batch_id: int) -> tuple[int, int] | None:
+        """What earlier batches reached, from the panes they left."""
         panes = read_if_written(self.spark, f"{self.output}/panes")
-        latest = panes and panes.where(F.col("batch_id") < batch_id).agg(F.max("pane")).first()[0]
-        return None if latest is None else latest + 1
-
-    def _rank(self, first: int, last: int, batch_id: int) -> DataFrame:
+        if panes is None:
+            return None
+        batch, pane = panes.where(F.col("batch_id") < batch_id).agg(F.max("batch_id"), F.max("pane")).first()
+        return None if batch is None else (batch, pane + 1)
+
+    def _earlier(self, first: int, reached: tuple[int, int], batch_id: int) -> DataFrame:
+        """Earlier batches' panes in the windows from ``first`` on; all are
+        searched only if ``first`` lies before what they reached."""
+        if first > reached[1]:
+            return self.spark.read.parquet(f"{self.output}/recent/batch_id={reached[0]}")
+        panes = self.spark.read.parquet(f"{self.output}/panes")
+        return panes.where((F.col("batch_id") < batch_id) & (F.col("pane") >= first - self._span)).drop("batch_id")
+
+    def _rank(self, panes: DataFrame, first: int, last: int, batch_id: int) -> DataFrame:
         """Store and return the rankings of the ends from ``first`` to ``last``."""
-        panes = self._panes(first - self.size_s // self.slide_s, last - 1)
+        panes = panes.where(F.col("pane").between(first - self._span, last - 1)).withColumnRenamed("tag", "_key")
+        first_end = F.greatest("first_end", F.lit(first))
         found = rankings_from_panes(panes, self.size_s, self.slide_s, self.k).select(
-            F.greatest("first_end", F.lit(first)).alias("first_end"), F.least("next_end", F.lit(last + 1)).alias("next_end"),
-            "rank", "tag", "cnt", F.lit(first).cast("long").alias("since")).where("first_end < next_end").persist()
-        _overwrite(found.withColumn("hour", _hour(F.col("first_end"), self.slide_s)), f"{self.output}/rankings", batch_id)
-        return found
-
-    def _panes(self, low: int, high: int) -> DataFrame:
-        """Pane counts from ``low`` to ``high``, without listing other hours if they are few."""
-        hours = range(low * self.slide_s // HOUR, high * self.slide_s // HOUR + 1)
-        folders = [f"{self.output}/panes/hour={h}" for h in hours] if len(hours) <= FEW_HOURS else [f"{self.output}/panes"]
-        parts = [part.select("pane", F.col("tag").alias("_key"), "cnt") for part in
-                 (read_if_written(self.spark, folder) for folder in folders) if part is not None]
-        panes = parts[0]
-        for part in parts[1:]:
-            panes = panes.union(part)
-        return panes.where(F.col("pane").between(low, high))
+            F.floor(first_end * self.slide_s / HOUR).alias("hour"), first_end.alias("first_end"),
+            F.least("next_end", F.lit(last + 1)).alias("next_end"), "rank", "tag", "cnt", F.lit(first).cast("long").alias("since"))
+        _overwrite(found.where("first_end < next_end"), f"{self.output}/rankings", batch_id)
+        return self.spark.read.parquet(f"{self.output}/rankings/batch_id={batch_id}")
 
     def rankings(self) -> DataFrame:
         """``hour, first_end, next_end, rank, tag, cnt``, each window end as the

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from postwave.operators.mentions import pagerank
+from postwave.operators.mentions import _partitioned, pagerank, spread
 from postwave.operators.naive_bayes import predict, train
 
 
@@ -29,6 +29,22 @@ def test_pagerank_equals_dense_solve(spark):
         assert got[node] == pytest.approx(expected[idx[node]], rel=1e-9)
 
 
+def test_pagerank_steps_do_not_move_the_edges(spark):
+    edges = _partitioned(spark.createDataFrame([("a", "b", 0.5), ("b", "a", 0.5)], "src string, dst string, _w double"), "src")
+    nodes = _partitioned(spark.createDataFrame([("a",), ("b",)], "node string"), "node")
+    # Without broadcasts, as at scale.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        y = spread(edges, nodes, spread(edges, nodes, nodes.selectExpr("node", "1D as y")))
+        assert {r.node: r.y for r in y.collect()} == {"a": 1.75, "b": 1.75}
+        plan = y._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = {line.split("hashpartitioning(")[1].split("#")[0] for line in plan.split("\n+- == Initial Plan")[0].splitlines() if "ENSURE_REQUIREMENTS" in line}
+    assert moved == {"dst"}
+
+
 def test_naive_bayes_parameters_and_prediction(spark):
     # Made-up labelled texts.
     rows = [(1, "good good fun", 4), (2, "bad day", 0), (3, "good day", 4), (4, "bad bad", 0), (5, "meh", 2)]
