@@ -5,7 +5,8 @@
    such a shingle are compared.  Shingles that many documents share come last
    in the order, which keeps the meetings small.
 2. Where sets meet, all are first compared with one of them, the hub.  This
-   joins large groups of copies without comparing all their pairs.
+   joins large groups of copies without comparing all their pairs.  Sets still
+   in different groups are compared with other hubs in turn.
 3. Sets that meet but are still in different groups are laid out in tiles by
    size.  Within a tile, hashed bitmaps bound each pair's overlap from above,
    and pairs that pass are intersected exactly.
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwave.llm.components import connected_components
@@ -32,6 +33,8 @@ _OFTEN, _COUNTED = 8, 1 << 24
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
+#: Further hubs that open meetings are compared with before their sets are laid out in tiles.
+_MORE_HUBS = 2
 _TILE_KEYS = ("shingle", "band", "row", "column")
 
 
@@ -185,35 +188,28 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) ->
     hubs = spread.select("a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("a").alias("set_id"))
     routes = partners.union(hubs).join(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").checkpoint()
 
-    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1 << 20):
-            found = list(shingle_sets(part.column("text")))
-            right = pa.array([set_key(s) for s in found], pa.int64()).to_numpy() == part.column("set_id").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("a", "tile", "set_id")), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["a", "tile", "set_id", "shingles"]).filter(pa.array(right))
-
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, shingles = None, np.empty(0, np.uint64)
-        for batch in batches:
+        hub, held = None, np.empty(0, np.uint64)
+        for part in text_slices(batches, 1 << 20):
             left, right = [], []
-            for a, key, packed in zip(*(batch.column(c) for c in ("a", "set_id", "shingles"))):
-                a, key, other = a.as_py(), key.as_py(), np.frombuffer(packed.as_buffer(), np.uint64)
+            for a, key, shingles in zip(part.column("a").to_pylist(), part.column("set_id").to_pylist(), shingle_sets(part.column("text"))):
+                if a != key and a != hub or set_key(shingles) != key:
+                    continue  # another text of the same id
                 if a == key:
-                    hub, shingles = a, other.copy()
-                elif a == hub and alike(shingles, other, percent):
+                    hub, held = a, shingles
+                elif alike(held, shingles, percent):
                     left.append(a)
                     right.append(key)
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
+    # Texts are sent, not their shingles: they take half the room.
     return (join_small(docs.select("doc_id", "text"), routes, "doc_id").select("a", "tile", "set_id", "text")
-            .mapInArrow(fetch, "a long, tile int, set_id long, shingles binary")
             .repartition("a", "tile").sortWithinPartitions("a", "tile", F.col("a") != F.col("set_id"))
             .mapInArrow(compare, "a long, b long"))
 
 
-def _candidates_between(docs: DataFrame, meetings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets that meet in different groups and whose sizes and bitmaps allow a link."""
+def _open_meetings(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shingle, set_id, n, component, count`` of the meetings whose sets are still in different groups."""
     members = (meetings.select("shingle", "set_id", "n").union(meetings.select("shingle", "hub", "hub_n").distinct())
                        .join(groups, F.col("set_id") == F.col("node"), "left")
                        .select("shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
@@ -222,9 +218,24 @@ def _candidates_between(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
                      F.count("*").alias("count"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"),
                      F.min("component").alias("low"), F.max("component").alias("high"))
                         .where("count > 2 AND low <> high").groupBy("who", "count").agg(F.min("shingle").alias("shingle")))
-    members = members.join(open_ones.select("shingle", "count"), "shingle").checkpoint()
-    if members.isEmpty():
-        return members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b"))
+    return members.join(open_ones.select("shingle", "count"), "shingle").checkpoint()
+
+
+def _in_size(a: str, b: str, percent: int) -> Column:
+    """Whether two sizes of sets allow the similarity."""
+    return F.lit(100) * F.least(a, b) >= F.lit(percent) * F.greatest(a, b)
+
+
+def _next_hubs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of another hub at every open meeting with the sets of other groups there."""
+    hubs = members.groupBy("shingle").agg(
+        F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "n", "component")).alias("hub"))
+    return (members.join(hubs, "shingle").where((F.col("component") != F.col("hub.component")) & _in_size("n", "hub.n", percent))
+                   .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+
+
+def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that meet in different groups and whose sizes and bitmaps allow a link."""
     # sizes that allow a link lie in one band or in two that follow each other;
     # what fits one tile needs no bands
     size = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
@@ -320,14 +331,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     _meetings(_first_shingles(known, percent)).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
-    in_size = F.lit(100) * F.least("n", "hub_n") >= F.lit(percent) * F.greatest("n", "hub_n")
     named = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
-    to_hubs = meetings.where(in_size).select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    to_hubs = meetings.where(_in_size("n", "hub_n", percent)).select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     groups = connected_components(_links(known, named, to_hubs, percent))
-    between = _candidates_between(known, meetings, groups, percent).checkpoint()
-    if not between.isEmpty():
-        more = _links(known, named, between, percent)
-        groups = connected_components(more.union(groups.select("node", "component")))
+    members = _open_meetings(meetings, groups)
+    for turn in range(_MORE_HUBS + 1):
+        if members.isEmpty():
+            break
+        pairs = _next_hubs(members, turn, percent) if turn < _MORE_HUBS else _candidates_between(known, members, percent).checkpoint()
+        groups = connected_components(_links(known, named, pairs, percent).union(groups.select("node", "component")))
+        members = _open_meetings(meetings, groups) if turn < _MORE_HUBS else members
 
     group = F.coalesce("component", "set_id")
     least = named.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(groups, F.col("set_id") == F.col("node"), "left")
