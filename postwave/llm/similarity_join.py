@@ -5,11 +5,11 @@
    such a shingle are compared.  Shingles that many documents share come last
    in the order, which keeps the meetings small.
 2. Where sets meet, all are first compared with one of them, the hub.  This
-   joins large groups of copies without comparing all their pairs.  Sets still
-   in different groups are compared with other hubs in turn.
+   joins large groups of copies without comparing all their pairs.
 3. Sets that meet but are still in different groups are laid out in tiles by
    size.  Within a tile, hashed bitmaps bound each pair's overlap from above,
-   and pairs that pass are intersected exactly.
+   and pairs that pass are intersected exactly.  Sets that meet at many
+   shingles are compared at the first of them alone.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ _OFTEN, _COUNTED = 8, 1 << 24
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
-#: Further hubs that open meetings are compared with before their sets are laid out in tiles.
-_MORE_HUBS = 2
 _TILE_KEYS = ("shingle", "band", "row", "column")
 
 
@@ -226,12 +224,18 @@ def _in_size(a: str, b: str, percent: int) -> Column:
     return F.lit(100) * F.least(a, b) >= F.lit(percent) * F.greatest(a, b)
 
 
-def _next_hubs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of another hub at every open meeting with the sets of other groups there."""
-    hubs = members.groupBy("shingle").agg(
-        F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "n", "component")).alias("hub"))
-    return (members.join(hubs, "shingle").where((F.col("component") != F.col("hub.component")) & _in_size("n", "hub.n", percent))
-                   .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+def _met_before(shingle: int, found: list[np.ndarray]) -> np.ndarray:
+    """Whether each pair of sets shares a smaller shingle of those that ``found`` lists for each set."""
+    counts = [int(np.searchsorted(f, shingle)) for f in found]
+    values, column = np.unique(np.concatenate([f[:c] for f, c in zip(found, counts)]), return_inverse=True)
+    row = np.repeat(np.arange(len(found)), counts)
+    met = np.zeros((len(found), len(found)), dtype=bool)
+    for start in range(0, len(values), _TILE):
+        now = (column >= start) & (column < start + _TILE)
+        held = np.zeros((len(found), min(_TILE, len(values) - start)), dtype=np.float32)
+        held[row[now], column[now] - start] = 1
+        met |= held @ held.T > 0
+    return met
 
 
 def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -248,7 +252,7 @@ def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> Da
                     .select("shingle", "band", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
                             "set_id", "n", "component"))
 
-    wanted = members.select("set_id").distinct()
+    wanted = members.groupBy("set_id").agg(F.array_sort(F.collect_list("shingle")).alias("met"))
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -262,14 +266,19 @@ def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> Da
         for part in _whole_tiles(batches):
             key, n, group = (part.column(c).to_numpy() for c in ("set_id", "n", "component"))
             bits = [np.frombuffer(b, np.uint8) for b in part.column("bits").to_pylist()]
+            met = part.column("met").combine_chunks()
+            met = np.split(met.flatten().to_numpy(), (met.offsets.to_numpy() - met.offsets[0].as_py())[1:-1])
+            shingle = part.column("shingle").to_numpy()
             edges = _tile_starts(part)
             left, right = [], []
             for start, stop in zip(edges, edges[1:]):
                 if stop - start < 2:
                     continue
                 a, b = possible_pairs(n[start:stop].astype(np.int64), bits[start:stop], percent)
+                new = (key[start + a] < key[start + b]) & (group[start + a] != group[start + b])
+                if new.any():
+                    new &= ~_met_before(shingle[start], met[start:stop])[a, b]
                 a, b = a + start, b + start
-                new = (key[a] < key[b]) & (group[a] != group[b])
                 left.append(key[a[new]])
                 right.append(key[b[new]])
             if left:
@@ -335,12 +344,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     to_hubs = meetings.where(_in_size("n", "hub_n", percent)).select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     groups = connected_components(_links(known, named, to_hubs, percent))
     members = _open_meetings(meetings, groups)
-    for turn in range(_MORE_HUBS + 1):
-        if members.isEmpty():
-            break
-        pairs = _next_hubs(members, turn, percent) if turn < _MORE_HUBS else _candidates_between(known, members, percent).checkpoint()
-        groups = connected_components(_links(known, named, pairs, percent).union(groups.select("node", "component")))
-        members = _open_meetings(meetings, groups) if turn < _MORE_HUBS else members
+    if not members.isEmpty():
+        between = _candidates_between(known, members, percent).checkpoint()
+        groups = connected_components(_links(known, named, between, percent).union(groups.select("node", "component")))
 
     group = F.coalesce("component", "set_id")
     least = named.groupBy("set_id").agg(F.min("doc_id").alias("least")).join(groups, F.col("set_id") == F.col("node"), "left")
