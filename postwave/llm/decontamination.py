@@ -12,6 +12,7 @@ consistently, each value by one other throughout.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from postwave.operators.joins import join_small
 from postwave.session import checkpoint_root
 
 WINDOW_WORDS = 8
+#: Words from which a question shorter than a window is looked for inside documents too.
+LEAST_WORDS = 4
 #: Least share of a question's windows, and of its varied words that agree.
 COVERAGE, CONSISTENCY = 0.5, 0.8
 #: Words that are tested in place, as a constant of the query.
@@ -119,17 +122,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     Returns ``doc_id, item_id, coverage, consistency``, one row for each
     document and question that reach both shares.  Texts that are null or have
     no words, and rows without id, leak nothing and are not leaked.  A
-    question of fewer words than a window is found only where it is a whole
-    document.  Repeated rows of one id give one row.
+    question shorter than a window is a window of its own; one of fewer than
+    ``LEAST_WORDS`` words is found only where it is a whole document.  Repeated
+    rows of one id give one row.
+
+    Each copy in a document is judged for itself, so a fragment before a whole
+    question does not hide it.  A copy into which words were put is judged by
+    the first place of each window.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-    asked = question_windows(items, size)
+    length = F.size(words(F.col("text")))
+    short = sorted(row["n"] for row in items.where(length.between(LEAST_WORDS, size - 1)).select(length.alias("n")).distinct().collect())
+    asked = reduce(DataFrame.union, (question_windows(items.where(length == n), n) for n in short),
+                   question_windows(items.where(~length.isin(short)), size))
     totals = asked.groupBy("item_id").agg(F.count_distinct("asked_at").alias("total"))
-    found = (join_small(document_windows(_suspects(docs, asked, coverage), size), asked.drop("anchor"), "window")
-             .groupBy("doc_id", "item_id", "asked_at").agg(F.min("place").alias("place"))
-             .groupBy("doc_id", "item_id").agg(F.count("*").alias("hits"), F.collect_list(F.struct("asked_at", "place")).alias("at")))
+    suspects = _suspects(docs, asked, coverage)
+    said = reduce(DataFrame.union, (document_windows(suspects, n) for n in [size, *short]))
+    hits = join_small(said, asked.drop("anchor"), "window").select("doc_id", "item_id", "asked_at", "place").distinct()
+    first = hits.groupBy("doc_id", "item_id", "asked_at").agg(F.min("place").alias("place")).withColumn("copy", F.lit(None).cast("int"))
+    found = (hits.withColumn("copy", F.col("place") - F.col("asked_at")).unionByName(first)
+             .groupBy("doc_id", "item_id", "copy").agg(F.count("*").alias("hits"), F.collect_list(F.struct("asked_at", "place")).alias("at")))
     covered = (join_small(found, totals, "item_id").withColumn("coverage", F.col("hits") / F.col("total"))
                .where(F.col("coverage") >= coverage).checkpoint())
 
@@ -142,5 +156,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     values = F.size(F.array_distinct(F.transform("slots", lambda p: p["asked"])))
     return (matched.withColumn("slots", slots)
                    .withColumn("consistency", F.when(F.size("slots") == 0, 1.0).otherwise(values / F.size("slots")))
-                   .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
-                   .where(F.col("consistency") >= consistency))
+                   .where(F.col("consistency") >= consistency)
+                   .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency")))

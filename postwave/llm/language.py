@@ -31,8 +31,10 @@ _SPACE = 0x20
 @functools.cache
 def _letter_table() -> np.ndarray:
     """For each character: its lower-case letter, or a space if it is no letter."""
-    lower = (c.lower() if c.isalpha() else " " for c in map(chr, range(0x110000)))
-    return np.fromiter((ord(c[0]) & 0xFFFF for c in lower), dtype=np.int64, count=0x110000)
+    def code(c: str) -> int:
+        low = ord(c.lower()[0]) & 0xFFFF
+        return _SPACE if not c.isalpha() else low if low != _SPACE else _SPACE + 1  # no letter has that code
+    return np.fromiter(map(code, map(chr, range(0x110000))), dtype=np.int64, count=0x110000)
 
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -73,7 +73,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, against an edited copy and the next document."""
-    return compare_with_edits(_table(spark, data_dir, "documents")).withColumnRenamed("edited", "edited_sha256")
+    found = compare_with_edits(_table(spark, data_dir, "documents")).withColumnRenamed("edited", "edited_sha256")
+    return found.withColumns({c: F.hex(c) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@
 3. Sets that meet but are still in different groups are laid out in tiles by
    size.  Within a tile, hashed bitmaps bound each pair's overlap from above,
    and pairs that pass are intersected exactly.  Sets that meet at many
-   shingles are compared at the first of them alone.
+   shingles are compared at the first of them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _OFTEN, _COUNTED = 8, 1 << 24
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
+#: Smallest meetings that a set carries along, to tell where it has met another before.
+_REMEMBERED = 16
 _TILE_KEYS = ("shingle", "band", "row", "column")
 
 
@@ -225,17 +227,16 @@ def _in_size(a: str, b: str, percent: int) -> Column:
 
 
 def _met_before(shingle: int, found: list[np.ndarray]) -> np.ndarray:
-    """Whether each pair of sets shares a smaller shingle of those that ``found`` lists for each set."""
+    """Whether each pair of sets shares a smaller shingle of those that ``found`` lists for each set.
+
+    As only each set's smallest are listed, some pairs are compared again later, but none is missed.
+    """
     counts = [int(np.searchsorted(f, shingle)) for f in found]
     values, column = np.unique(np.concatenate([f[:c] for f, c in zip(found, counts)]), return_inverse=True)
     row = np.repeat(np.arange(len(found)), counts)
-    met = np.zeros((len(found), len(found)), dtype=bool)
-    for start in range(0, len(values), _TILE):
-        now = (column >= start) & (column < start + _TILE)
-        held = np.zeros((len(found), min(_TILE, len(values) - start)), dtype=np.float32)
-        held[row[now], column[now] - start] = 1
-        met |= held @ held.T > 0
-    return met
+    held = np.zeros((len(found), len(values)), dtype=np.float32)
+    held[row, column] = 1
+    return held @ held.T > 0
 
 
 def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -252,7 +253,7 @@ def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> Da
                     .select("shingle", "band", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
                             "set_id", "n", "component"))
 
-    wanted = members.groupBy("set_id").agg(F.array_sort(F.collect_list("shingle")).alias("met"))
+    wanted = members.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("shingle")), 1, _REMEMBERED).alias("met"))
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

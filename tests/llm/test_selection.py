@@ -12,7 +12,7 @@ import pytest
 
 from postwave.llm import similarity_join, stages
 from postwave.llm.decontamination import find_leaks
-from postwave.llm.language import identify, language_profiles
+from postwave.llm.language import identify, language_profiles, text_grams
 from postwave.llm.quality import quality
 from postwave.llm.sharding import shard_rows
 from postwave.llm.similarity_join import near_duplicates
@@ -147,6 +147,21 @@ def test_leaks_in_other_case(spark):
     assert got == {i: (1.0, 1.0) for i in range(3)}
 
 
+def test_each_copy_of_a_question_is_judged_for_itself(spark):
+    question = ("On Monday Alice had 12 red apples and 7 pears in her basket, then Bob took 5 apples and 3 pears away "
+                "to Carol, so how many pieces of fruit were left for Alice to eat on Tuesday?")
+    other = question.replace("Alice", "Erin").replace("Bob", "Finn").replace("12", "40").replace("7", "19").replace("5", "8")
+    short = "how deep is lake Bonzo now"
+    items = spark.createDataFrame([(1, question), (2, short), (3, "why not")], "item_id long, text string")
+    texts = [" ".join(question.split()[:16]) + f" ... {other}", f"Some ask {short} and why not.", "how deep is that lake now", "why not"]
+    got = {(r.doc_id, r.item_id) for r in find_leaks(_docs(spark, texts), items).collect()}
+    assert got == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_letters_beyond_the_basic_plane_are_letters(spark):
+    assert len(text_grams(pa.array(["\U00020020"]))[1]) == len(text_grams(pa.array(["a"]))[1]) > 0
+
+
 def test_stages_tell_documents_apart_by_id_and_text(spark, workdir):
     rnd = random.Random(9)
     clean = [_prose(rnd, ENGLISH, 60) for _ in range(240)]
