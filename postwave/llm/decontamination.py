@@ -140,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     totals = asked.groupBy("item_id").agg(F.count_distinct("asked_at").alias("total"))
     suspects = _suspects(docs, asked, coverage)
     said = reduce(DataFrame.union, (document_windows(suspects, n) for n in [size, *short]))
-    hits = join_small(said, asked.drop("anchor"), "window").select("doc_id", "item_id", "asked_at", "place").distinct()
+    hits = join_small(said, asked.drop("anchor"), "window").select("doc_id", "item_id", "asked_at", "place").distinct().checkpoint()
     first = hits.groupBy("doc_id", "item_id", "asked_at").agg(F.min("place").alias("place")).withColumn("copy", F.lit(None).cast("int"))
     found = (hits.withColumn("copy", F.col("place") - F.col("asked_at")).unionByName(first)
              .groupBy("doc_id", "item_id", "copy").agg(F.count("*").alias("hits"), F.collect_list(F.struct("asked_at", "place")).alias("at")))
@@ -156,5 +156,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     values = F.size(F.array_distinct(F.transform("slots", lambda p: p["asked"])))
     return (matched.withColumn("slots", slots)
                    .withColumn("consistency", F.when(F.size("slots") == 0, 1.0).otherwise(values / F.size("slots")))
+                   .groupBy("doc_id", "item_id", "copy").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency"))
                    .where(F.col("consistency") >= consistency)
                    .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("consistency").alias("consistency")))

@@ -50,7 +50,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _BLOCK + 1), _powers(_BASE_INVERSE, _BLOCK + 1)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of ``text``, or one longer text."""
     for batch in batches:
         ends = np.cumsum(_lengths(batch.column("text")))
