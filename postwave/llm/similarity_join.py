@@ -29,7 +29,7 @@ from postwave.session import checkpoint_root, run_folder
 
 PERCENT = 75
 #: Shingles found this often among some millions count as shared by many.
-_OFTEN, _COUNTED = 8, 1 << 24
+_OFTEN, _COUNTED = 8, 1 << 23
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
@@ -52,8 +52,13 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit per shingle hash, in about eight to sixteen times as many bits as shingles."""
-    bits = np.zeros(max(64, 8 << int(len(shingles)).bit_length()), dtype=bool)
+    """One bit per shingle hash.
+
+    Short sets get eight to sixteen times as many bits as shingles, long ones
+    down to twice as many: chance evens out over more bits.
+    """
+    length = int(len(shingles)).bit_length()
+    bits = np.zeros(max(64, min(8 << length, 2048), 2 << length), dtype=bool)
     bits[shingles & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little")
 
@@ -105,7 +110,9 @@ def _frequent_bitmap(docs: DataFrame) -> np.ndarray:
             yield repeated(held)
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        found = np.sort(np.concatenate(held))
+        found = np.concatenate(held)
+        held.clear()
+        found.sort()
         found = np.unique(found[_OFTEN - 1:][found[_OFTEN - 1:] == found[:len(found) - _OFTEN + 1]])
         places = np.unique(found >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(places)], names=["place"])
@@ -208,17 +215,27 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) ->
             .mapInArrow(compare, "a long, b long"))
 
 
-def _open_meetings(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shingle, set_id, n, component, count`` of the meetings whose sets are still in different groups."""
-    members = (meetings.select("shingle", "set_id", "n").union(meetings.select("shingle", "hub", "hub_n").distinct())
-                       .join(groups, F.col("set_id") == F.col("node"), "left")
+def _size_band(percent: int) -> Column:
+    """Sizes that allow the similarity lie in one band or in two that follow each other."""
+    return F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
+
+
+def _open_meetings(meetings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``shingle, set_id, n, component, count`` of the sets that meet others of their size in different groups.
+
+    Hubs are left out, as they have been compared with all that they meet.
+    """
+    size = _size_band(percent)
+    members = (meetings.join(groups, F.col("set_id") == F.col("node"), "left")
                        .select("shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
+    bands = (members.withColumn("band", F.explode(F.array(size, size + 1))).groupBy("shingle", "band").agg(
+                 F.count("*").alias("count"), F.sum(F.xxhash64("set_id", "band").cast("decimal(38,0)")).alias("who"),
+                 F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high"))
     # many shingles bring the same sets together: one of them is enough
-    open_ones = (members.groupBy("shingle").agg(
-                     F.count("*").alias("count"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"),
-                     F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("count > 2 AND low <> high").groupBy("who", "count").agg(F.min("shingle").alias("shingle")))
-    return members.join(open_ones.select("shingle", "count"), "shingle").checkpoint()
+    open_ones = (bands.groupBy("shingle").agg(F.sum("count").alias("count"), F.sum("who").alias("who"), F.collect_list("band").alias("bands"))
+                      .groupBy("who", "count").agg(F.min_by(F.struct("shingle", "bands"), "shingle").alias("first")))
+    return (members.join(open_ones.select("first.*", F.ceil(F.col("count") / 2).alias("count")), "shingle")
+                   .where(F.array_contains("bands", size) | F.array_contains("bands", size + 1)).drop("bands").checkpoint())
 
 
 def _in_size(a: str, b: str, percent: int) -> Column:
@@ -241,9 +258,8 @@ def _met_before(shingle: int, found: list[np.ndarray]) -> np.ndarray:
 
 def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of sets that meet in different groups and whose sizes and bitmaps allow a link."""
-    # sizes that allow a link lie in one band or in two that follow each other;
     # what fits one tile needs no bands
-    size = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
+    size = _size_band(percent)
     band = F.when(F.col("count") > _TILE, F.array(size, size + 1)).otherwise(F.array(F.lit(0)))
     blocks = (1 + F.floor(F.col("count") / _TILE)).cast("int")
     block = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
@@ -344,7 +360,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
     to_hubs = meetings.where(_in_size("n", "hub_n", percent)).select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     groups = connected_components(_links(known, named, to_hubs, percent))
-    members = _open_meetings(meetings, groups)
+    members = _open_meetings(meetings, groups, percent)
     if not members.isEmpty():
         between = _candidates_between(known, members, percent).checkpoint()
         groups = connected_components(_links(known, named, between, percent).union(groups.select("node", "component")))
