@@ -4,11 +4,13 @@ One model learns how toxic documents spell their words, the other how ordinary
 documents do.  Both give a letter a probability after the letters before it in
 its word and share one set of backoff counts, so an expression that neither
 class shows often is judged alike by both and only the classes' own habits
-tell them apart.  A document is as toxic as its worst phrase: the highest
-difference of log-likelihood per letter over any run of ``phrase_words`` words.
+tell them apart.  A document is as toxic as its worst word: the highest
+difference of log-likelihood per letter.
 
 Letters rather than words carry the models because insults are inflected and
-misspelt; their size is bounded by ``max_grams`` however large the corpus is.
+misspelt.  A model of proven size goes to every task.  A larger one stays a
+table, which the corpus's distinct words are joined with; both ways give the
+same scores.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.llm.words import PUNCTUATION, Words, text_buffer, text_slices, words_of
@@ -29,6 +31,8 @@ from postwave.session import checkpoint_root
 ORDER = 8
 DISCOUNT = 0.75
 _WORD_START, _WORD_END = 1, 2
+#: Parts into which the documents that hold one word are dealt, as some words stand in most.
+_SALTS = 32
 
 
 class LetterModel(NamedTuple):
@@ -39,19 +43,19 @@ class LetterModel(NamedTuple):
     ratios: np.ndarray
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_count: int = 2,
-             max_grams: int = 2_000_000, key: str = "doc_id") -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, min_count: int = 2, most_sent: int = 2_000_000,
+             key: str = "doc_id") -> DataFrame:
     """Score every whole text of ``docs(doc_id, text)`` by what ``labels(doc_id, toxic)`` marks.
 
-    Returns ``doc_id, evidence, score``: the evidence of the worst phrase and
+    Returns ``doc_id, evidence, score``: the evidence of the worst word and
     the probability of being toxic.  Another column of ``docs`` named by ``key``
     stands in the result instead of ``doc_id``, where ids do not tell rows apart.  Two thirds of the labelled documents
     train the models and the others calibrate the score.  Labels without id or
     value are ignored, an id labelled both ways counts as toxic, and a text
     that is null or has no words has evidence 0.  Rows repeat as in ``docs``;
     without labels of both kinds every score is the share of toxic labels.
-    Letter runs seen fewer than ``min_count`` times are left out, and rarer
-    ones too if more than ``max_grams`` remain.
+    Letter runs seen fewer than ``min_count`` times are left out.  A model of
+    more than ``most_sent`` runs is joined instead of sent to every task.
     """
     checkpoint_root(docs.sparkSession)
     every = docs.select(F.col(key).alias("doc_id"), "text", F.lit(0).alias("toxic"))
@@ -60,9 +64,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, phrase_words: int = 1, min_coun
                    .agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     marked = join_small(docs, marks, "doc_id")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(3))
-    model = fit_letter_model(marked.where(part != 0), min_count, max_grams)
-    intercept, slope = calibrate(score_evidence(marked.where(part == 0), model, phrase_words))
-    return score_evidence(every, model, phrase_words).select(
+    counts = count_runs(marked.where(part != 0), min_count)
+    if counts.limit(most_sent + 1).count() <= most_sent:
+        table = counts.toArrow()
+        model, score = letter_model(*(table.column(c).to_numpy() for c in ("gram", "toxic", "ordinary"))), score_evidence
+    else:
+        model, score = ratio_table(counts), join_evidence
+    intercept, slope = calibrate(score(marked.where(part == 0), model))
+    return score(every, model).select(
         F.col("doc_id").alias(key), "evidence", (1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * F.col("evidence"))))).alias("score"))
 
 
@@ -106,21 +115,12 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["gram", "toxic", "ordinary"])
 
 
-def fit_letter_model(marked: DataFrame, min_count: int, max_grams: int) -> LetterModel:
-    counts = (marked.select("text", "toxic")
-                    .mapInArrow(_count_grams, "gram long, toxic long, ordinary long")
-                    .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-                    .withColumn("total", F.col("toxic") + F.col("ordinary"))
-                    .where(F.col("total") >= min_count).checkpoint())
-    kept = 0
-    floor = min_count
-    for row in counts.groupBy(F.least("total", F.lit(100_000)).alias("total")).count().orderBy(F.desc("total")).collect():
-        kept += row["count"]
-        if kept > max_grams:
-            floor = row["total"] + 1
-            break
-    table = counts.where(F.col("total") >= floor).toArrow()
-    return letter_model(*(table.column(c).to_numpy() for c in ("gram", "toxic", "ordinary")))
+def count_runs(marked: DataFrame, min_count: int) -> DataFrame:
+    """``gram, toxic, ordinary``: in how many words of each class a letter run stands."""
+    return (marked.select("text", "toxic")
+                  .mapInArrow(_count_grams, "gram long, toxic long, ordinary long")
+                  .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                  .where(F.col("toxic") + F.col("ordinary") >= min_count).checkpoint())
 
 
 def letter_model(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> LetterModel:
@@ -169,33 +169,57 @@ def letter_ratios(model: LetterModel, wanted: np.ndarray) -> np.ndarray:
     return np.where(model.grams[at] == wanted, model.ratios[at], 0.0)
 
 
-def worst_phrases(raw: np.ndarray, words: Words, model: LetterModel, phrase_words: int) -> np.ndarray:
-    """Per text, the highest log-likelihood ratio per letter of any phrase."""
+def ratio_table(counts: DataFrame) -> DataFrame:
+    """``gram, ratio``: what ``letter_model`` estimates, for any number of runs.
+
+    Runs that differ in their last letter alone are at most 256, so the sums
+    over them are small windows.
+    """
+    def last(run: str, length: int) -> Column:
+        return F.col(run).bitwiseAND(F.lit((1 << 8 * length) - 1))
+
+    levels = [counts.select(F.col("gram").alias("run"))]
+    for length in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy(last("run", length).alias("run")).agg(F.count("*").alias("count")).checkpoint())
+    alike = Window.partitionBy(F.shiftrightunsigned("run", 8))
+    shared = None
+    for length, level in enumerate(reversed(levels[1:]), start=1):
+        level = level.select("run", "count", F.sum("count").over(alike).alias("total"), F.count("*").over(alike).alias("kinds"))
+        level = (level.withColumn("lower", F.lit(1 / 256)) if shared is None else
+                 level.withColumn("short", last("run", length - 1)).join(shared, "short"))
+        shared = level.select(F.col("run").alias("short"), (
+            (F.col("count") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")).alias("lower")).checkpoint()
+
+    alike = Window.partitionBy(F.shiftrightunsigned("gram", 8))
+
+    def estimate(count: str) -> Column:
+        total, kinds = F.sum(count).over(alike), F.sum((F.col(count) > 0).cast("int")).over(alike)
+        weight = F.when(total > 0, DISCOUNT * kinds / F.greatest(total, F.lit(1))).otherwise(1.0)
+        return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)) + weight * F.col("lower")
+
+    return (counts.withColumn("short", last("gram", ORDER - 1)).join(shared, "short")
+                  .select("gram", F.log(estimate("toxic") / estimate("ordinary")).alias("ratio")).checkpoint())
+
+
+def worst_words(raw: np.ndarray, words: Words, model: LetterModel) -> np.ndarray:
+    """Per text, the highest log-likelihood ratio per letter of any word."""
     out = np.zeros(len(words.begins) - 1)
     if not len(words.hashes):
         return out
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     grams, word = letter_grams(raw, words.starts[first], words.ends[first])
-    ratio = letter_ratios(model, grams)
-    sums = np.concatenate([[0.0], np.cumsum(np.bincount(word, ratio)[which])])
-    letters = np.concatenate([[0], np.cumsum(np.bincount(word)[which])])
-    sizes = np.diff(words.begins)
-    start = np.arange(len(which))
-    stop = np.minimum(start + phrase_words, np.repeat(words.begins[1:], sizes))
-    # a phrase cut short by the text's end counts only where the text itself is that short
-    start = np.minimum(start, np.maximum(stop - phrase_words, np.repeat(words.begins[:-1], sizes)))
-    phrases = (sums[stop] - sums[start]) / (letters[stop] - letters[start])
-    full = np.flatnonzero(sizes)
-    out[full] = np.maximum.reduceat(phrases, words.begins[:-1][full])
+    evidence = (np.bincount(word, letter_ratios(model, grams)) / np.bincount(word))[which]
+    full = np.flatnonzero(np.diff(words.begins))
+    out[full] = np.maximum.reduceat(evidence, words.begins[:-1][full])
     return out
 
 
-def score_evidence(docs: DataFrame, model: LetterModel, phrase_words: int) -> DataFrame:
+def score_evidence(docs: DataFrame, model: LetterModel) -> DataFrame:
     """``doc_id, toxic, evidence`` of every row."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = part.column("text")
-            evidence = worst_phrases(text_buffer(texts)[0], words_of(texts, PUNCTUATION), model, phrase_words)
+            evidence = worst_words(text_buffer(texts)[0], words_of(texts, PUNCTUATION), model)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), pa.array(evidence)],
                                              names=["doc_id", "toxic", "evidence"])
 
@@ -203,6 +227,45 @@ def score_evidence(docs: DataFrame, model: LetterModel, phrase_words: int) -> Da
     return docs.select("doc_id", "text", "toxic").mapInArrow(score, f"doc_id {kind}, toxic int, evidence double")
 
 
+def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a batch once, with its letter runs."""
+    for part in text_slices(batches):
+        words, raw = words_of(part.column("text"), PUNCTUATION), text_buffer(part.column("text"))[0]
+        hashes, first = np.unique(words.hashes, return_index=True)
+        if len(hashes):
+            grams, word = letter_grams(raw, words.starts[first], words.ends[first])
+            ends = np.append(0, np.cumsum(np.bincount(word))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.ListArray.from_arrays(ends, grams.view(np.int64))],
+                                             names=["word", "grams"])
+
+
+def _words_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words."""
+    for part in text_slices(batches):
+        words = words_of(part.column("text"), PUNCTUATION)
+        found = pa.table({"at": np.repeat(np.arange(part.num_rows), np.diff(words.begins)), "word": words.hashes.view(np.int64)})
+        found = found.group_by(["at", "word"]).aggregate([]).combine_chunks()
+        yield from found.select(["word"]).append_column("content", part.column("content").take(found["at"].combine_chunks())).to_batches()
+
+
+def join_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """As ``score_evidence``, with a model that stays a table.
+
+    Every distinct word of the corpus is scored once.  Equal texts are alike,
+    so two hashes of the text stand for its rows.
+    """
+    words = docs.select("text").mapInArrow(_distinct_words, "word long, grams array<long>").dropDuplicates(["word"])
+    scores = (words.select("word", F.explode("grams").alias("gram")).join(ratios, "gram", "left")
+                   .groupBy("word").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("evidence"))
+                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
+    content = F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    docs = docs.withColumn("content", content)
+    worst = (docs.select("text", "content").mapInArrow(_words_by_text, "word long, content struct<a: long, b: int>")
+                 .withColumn("salt", F.pmod("content.a", F.lit(_SALTS)).cast("int")).join(scores, ["word", "salt"])
+                 .groupBy("content").agg(F.max("evidence").alias("evidence")))
+    return docs.join(worst, "content", "left").select("doc_id", "toxic", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
+
+
 def calibrate(scored: DataFrame) -> tuple[float, float]:
     """Intercept and slope of a logistic curve from evidence to probability,
     fitted to counts per hundredth of evidence."""

@@ -70,6 +70,17 @@ def test_toxicity_finds_inflected_insults(spark, odd):
     assert {r.score for r in toxicity(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_is_the_same_with_a_joined_model(spark, odd):
+    rnd = random.Random(8)
+    texts = [_prose(rnd, ENGLISH, 30) + (f" Zürnblo{rnd.choice(['st', 'rd', 'x'])}!" if i % 3 == 0 else "") for i in range(90)]
+    docs = _docs(spark, [*texts, texts[0], None, "", "...", "qqq"])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int")
+    for table in (docs, odd, odd.limit(0)):
+        sent, joined = (sorted(toxicity(table, labels, most_sent=n).collect(), key=repr) for n in (1_000_000, -1))
+        assert [r.doc_id for r in sent] == [r.doc_id for r in joined]
+        assert [(r.evidence, r.score) for r in joined] == [pytest.approx((r.evidence, r.score)) for r in sent]
+
+
 def test_languages_and_texts_without_letters(spark, odd):
     rnd = random.Random(6)
     english, german = ([_prose(rnd, words, 40) for _ in range(20)] for words in (ENGLISH, GERMAN))
