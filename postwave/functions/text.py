@@ -92,3 +92,9 @@ def terms_of_words(w: Column) -> Column:
 def mentions(c: str | Column) -> Column:
     """Lower-cased handles mentioned in a text, one per occurrence."""
     return F.transform(F.regexp_extract_all(col_(c), F.lit(MENTION_PATTERN), 1), F.lower)
+
+
+def bare_text(text: str) -> Column:
+    """Lower-case text without links and mentions, its words parted by single spaces."""
+    bare = F.regexp_replace(F.lower(F.col(text)), r"https?://[^\x00-\x20\xA0]*", "")
+    return F.trim(F.regexp_replace(F.regexp_replace(bare, "@[a-z0-9_]+", ""), r"[\x00-\x20\xA0]+", " "))

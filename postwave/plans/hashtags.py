@@ -49,6 +49,19 @@ def trending(spark: SparkSession, data_dir: str, code: str | None = "en", size_s
     return sliding_top_k(tags, "received_at", size_s, slide_s, k)
 
 
+def latest_leaderboard(spark: SparkSession, data_dir: str, code: str | None = "en", size_s: int = 3600,
+                       slide_s: int = 2, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tags of the window that ends with the last tag's
+    slide.  Only that window is counted; ``trending`` has all of them."""
+    tags = english_tags(spark, data_dir, "received_at", code)
+    pane = F.floor(F.unix_micros("received_at") / F.lit(slide_s * 1_000_000))
+    end = tags.agg(F.timestamp_micros((F.max(pane) + 1) * F.lit(slide_s * 1_000_000)).alias("window_end"))
+    # One row: the end of the last window.
+    inside = tags.join(F.broadcast(end), F.col("received_at") >= F.col("window_end") - F.make_dt_interval(secs=F.lit(size_s)))
+    counts = inside.groupBy("window_end", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_k(counts, ["window_end"], k, tag_order()).select("window_end", F.col("rank").cast("int"), "tag", "cnt")
+
+
 def leaderboard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leaderboard entry as its printed line ``#tag, (N tweets)``."""
     return trending(spark, data_dir).select("window_end", "rank", leaderboard_line().alias("line"))
@@ -132,10 +145,11 @@ def approx_distinct_hashtags(spark: SparkSession, data_dir: str, rsd: float = 0.
                 .agg(F.approx_count_distinct("tag", rsd).alias("distinct_tags")))
 
 
-def approx_hashtag_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per tag (HyperLogLog++)."""
+def approx_hashtag_reach(spark: SparkSession, data_dir: str, sketch_bits: int = 13) -> DataFrame:
+    """Estimated distinct authors per tag, within about one percent; a rare
+    tag's sketch holds little more than its authors."""
     tags = status_tags(spark, data_dir, carry=["status_id", "user_id"])
-    return tags.groupBy("tag").agg(F.approx_count_distinct("user_id", rsd).alias("authors"))
+    return tags.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits))).alias("authors"))
 
 
 def hashtag_heavy_hitters(spark: SparkSession, data_dir: str, support: float = 0.005,

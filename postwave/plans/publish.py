@@ -11,7 +11,7 @@ from postwave.operators.inference import NaiveBayesFileModel, apply_sentence_mod
 from postwave.operators.sentiment import sentence_table
 from postwave.operators.store import cleaned_current, write_store
 from postwave.plans.common import posts
-from postwave.plans.hashtags import trending
+from postwave.plans.hashtags import latest_leaderboard
 from postwave.plans.store import REPORT_SIZE, SAMPLE_SIZE, report_rankings, store_rows
 from postwave.schemas import POST_STORE
 from postwave.session import run_folder
@@ -86,9 +86,7 @@ def results_publish(spark: SparkSession, data_dir: str, target: str | None = Non
     ``<target>/snapshot``; each row is also kept as a JSON message on the
     leaderboard channel in ``<target>/messages``."""
     target = target or run_folder(spark, "publish")
-    board = trending(spark, data_dir)
-    latest = board.agg(F.max("window_end")).first()[0]
-    leaderboard = board.where(F.col("window_end") == F.lit(latest)).select(
+    leaderboard = latest_leaderboard(spark, data_dir).select(
         F.lit("leaderboard").alias("kind"), "rank", F.col("tag").alias("value"), "cnt",
         F.col("window_end").alias("as_of"))
     reports = report_rankings(cleaned_current(store_rows(spark, data_dir))).select(

@@ -10,6 +10,7 @@ from postwave.operators.hashtags import hashtags
 from postwave.operators.statuses import valid_coordinates
 from postwave.plans.common import lexicon, posts
 from postwave.session import run_folder
+from postwave.sources import read_training_texts
 
 
 
@@ -120,3 +121,12 @@ def geo_grid_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = df.select(F.floor("latitude").cast("int").alias("lat_cell"),
                       F.floor("longitude").cast("int").alias("lon_cell"), "score")
     return _scored_summary(cells, "lat_cell", "lon_cell")
+
+
+def sentiment_score_eval(spark: SparkSession, data_dir: str, lexicon_path: str | None = None) -> DataFrame:
+    """How the word-list score spreads over the texts of each label, to choose
+    between it and the naive Bayes classifier."""
+    texts = read_training_texts(spark, data_dir).where("label IS NOT NULL").select("doc_id", "label", "text")
+    scored = sent.with_score(texts, lexicon(spark, data_dir, lexicon_path), key="doc_id")
+    counts = scored.groupBy("label", "score").agg(F.count(F.lit(1)).alias("docs"))
+    return counts.withColumn("share", F.col("docs") / F.sum("docs").over(Window.partitionBy("label")))

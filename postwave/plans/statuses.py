@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postwave.functions.text import bare_text
 from postwave.functions.text import strip_newlines as strip_lf
 from postwave.operators import hashtags as tag_ops
 from postwave.operators.hashtags import ranked
@@ -96,6 +97,46 @@ def language_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("lang", "user_lang").agg(F.count(F.lit(1)).alias("statuses")))
 
 
+def device_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting client's share of the statuses of each post language."""
+    counts = (posts(spark, data_dir, ["status_id", "lang", "source"])
+              .groupBy("lang", F.col("source").alias("device")).agg(F.count(F.lit(1)).alias("statuses")))
+    return counts.withColumn("share", F.col("statuses") / F.sum("statuses").over(Window.partitionBy("lang")))
+
+
+def author_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who post in several languages: their statuses per language as
+    sent, and how many the filter on author language would keep.
+
+    Variants such as ``en`` and ``en-GB`` are one language, ``und`` is none.
+    """
+    counts = (posts(spark, data_dir, ["status_id", "lang", "user_id", "user_lang"])
+              .groupBy(F.col("user_id").alias("author_id"), "lang")
+              .agg(F.count(F.lit(1)).alias("statuses"), F.count_if(F.col("lang") == F.col("user_lang")).alias("kept")))
+    language = F.nullif(F.lower(F.substring_index("lang", "-", 1)), F.lit("und"))
+    author = Window.partitionBy("author_id")
+    return (counts.withColumns({"_least": F.min(language).over(author), "_greatest": F.max(language).over(author)})
+                  .where("_least <> _greatest").drop("_least", "_greatest"))
+
+
+def copied_texts(spark: SparkSession, data_dir: str, min_authors: int = 2) -> DataFrame:
+    """Texts that at least ``min_authors`` accounts post alike, links,
+    mentions, case and white space apart; retweets do not count.
+
+    Statuses are added up per text and author first, so a text that very many
+    accounts post reaches its group as one row per author at most.
+    """
+    base = posts(spark, data_dir, ["status_id", "ts", "text", "user_id"]).where(~F.col("text").startswith("RT @"))
+    alike = base.withColumn("text", bare_text("text")).where("text <> ''")
+    first = F.struct("ts", "status_id")
+    per_author = alike.groupBy("text", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(first).alias("first"), F.max("ts").alias("last_ts"))
+    return (per_author.groupBy("text").agg(
+                F.sum("n").alias("statuses"), F.count("user_id").alias("authors"), F.min("first.ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"), F.min("first")["status_id"].alias("first_status_id"))
+            .where(F.col("authors") >= min_authors))
+
+
 def top_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` authors with most statuses, their latest handle and how many
     of their statuses are located."""
