@@ -64,3 +64,17 @@ def test_naive_bayes_parameters_and_prediction(spark):
     got = {r.status_id: r.predicted for r in predict(train(df), texts, "status_id").collect()}
     # No known words: the highest prior wins, ties to the lowest class (0 over 4).
     assert got == {10: 4, 11: 0, 12: 0, 13: 0}
+
+
+def test_prediction_adds_up_words_without_counting_them_per_text(spark):
+    # Made-up labelled texts.
+    rows = [(1, "good good fun", 4), (2, "bad day", 0), (3, "good day", 4), (4, "bad bad", 0)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    # One "good" outweighs one "bad" no more once "bad" is said twice.
+    texts = spark.createDataFrame([(1, "good bad good"), (2, "bad good bad")], "status_id long, text string")
+    found = predict(model, texts, "status_id")
+    assert {r.status_id: r.predicted for r in found.collect()} == {1: 4, 2: 0}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert any("status_id" in k for k in keys)
+    assert not any("status_id" in k and "term" in k for k in keys)
