@@ -195,13 +195,16 @@ def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                | F.col("user").isNull())
         if has_corrupt:
             bad = bad | F.col(CORRUPT_COLUMN).isNotNull()
-        batch = batch.withColumn("_bad", F.coalesce(bad, F.lit(True))).persist()
+        batch = batch.withColumn("_bad", F.coalesce(bad, F.lit(True)))
+        if has_corrupt:  # read for fewer columns, a JSON line that is bad in another would pass
+            batch = batch.persist()
         good = flatten(batch.where(~F.col("_bad")), list(FLAT_COLUMNS))
         _overwrite_batch(good, f"{output}/raw", batch_id)
         raw_text = F.col(CORRUPT_COLUMN) if has_corrupt else F.to_json(F.struct(*[
             F.col(c) for c in batch.columns if c != "_bad"]))
         _overwrite_batch(batch.where("_bad").select(raw_text.alias("record")), f"{output}/quarantine", batch_id)
-        batch.unpersist()
+        if has_corrupt:
+            batch.unpersist()
 
     return _start(stream, process, checkpoint, available_now, interval)
 
@@ -246,13 +249,13 @@ def start_topic_ingest(messages: DataFrame, output: str, checkpoint: str, *, ava
 
     ``messages`` may come from any source, such as
     ``spark.readStream.format("kafka")``.  Every message gives one row; a batch
-    that runs again replaces its own.
+    that runs again replaces its own.  Each of the two tables reads the batch
+    for itself, as cached messages take many times the room of compressed ones.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        parsed = parse_messages(batch)
         good = parsed.where(F.col("status").isNotNull()).select("status.*")
         _overwrite_batch(flatten(good), f"{output}/raw", batch_id)
         _overwrite_batch(parsed.where(F.col("status").isNull()).select("value"), f"{output}/quarantine", batch_id)
-        parsed.unpersist()
 
     return _start(messages.select("value"), process, checkpoint, available_now, interval)

@@ -103,3 +103,16 @@ def test_bad_messages_are_quarantined_unchanged(spark, workdir):
     assert rows[2].located is False and rows[2].ts is None
     kept = [r.value for r in spark.read.parquet(f"{workdir}/quarantine").collect()]
     assert sorted(kept, key=str) == sorted(bad, key=str)
+
+
+def test_messages_are_ingested_without_caching_them(spark, workdir, monkeypatch):
+    values = [json.dumps({"status_id": 1}), "cut short"]  # made up for the test
+    spark.createDataFrame([(v,) for v in values], "value string").write.parquet(f"{workdir}/topic")
+    cached, frame = [], type(spark.range(0))
+    for name in ("cache", "persist"):
+        monkeypatch.setattr(frame, name, lambda self, *a, f=getattr(frame, name): cached.append(self) or f(self, *a))
+    posts.start_topic_ingest(spark.readStream.schema("value string").parquet(f"{workdir}/topic"), workdir, f"{workdir}/checkpoint",
+                             available_now=True).awaitTermination()
+    assert [r.status_id for r in spark.read.parquet(f"{workdir}/raw").collect()] == [1]
+    assert [r.value for r in spark.read.parquet(f"{workdir}/quarantine").collect()] == ["cut short"]
+    assert not cached
