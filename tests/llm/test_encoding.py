@@ -6,6 +6,7 @@ All texts and chat turns here are made up for the tests.
 import hashlib
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -43,6 +44,14 @@ def test_encoder_and_decoder_equal_the_library(name):
         assert "".join(portions) + machine.finish() == library.decode(ids, skip_special_tokens=False)
 
 
+def test_an_encoder_leaves_no_words_behind():
+    encode_text = streaming_encoder(_spec("word_bpe_49k.json"))
+    assert encode_text("some words")
+    left = weakref.ref(encode_text)
+    del encode_text
+    assert left() is None
+
+
 def test_encoding_tables(spark):
     spec = _spec("word_bpe_49k.json")
     docs = spark.createDataFrame([(1, "two words", 0, 0), (2, None, 0, 0), (2, "", 0, 0)], DOCS)
