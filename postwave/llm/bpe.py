@@ -4,8 +4,9 @@ Merges spread: text that arrives later can still change how a word's earlier
 letters are merged, but only so far back.  ``sufficient_lookahead`` computes
 that distance from the merge list.  The encoder therefore holds one window of a
 word, and emits each token as soon as it lies further back than that, so a word
-of any length takes constant memory.  Most words fit one window; their tokens
-are remembered up to a fixed number of words.
+of any length takes constant memory.  Most words fit one window: those that are
+new in a stretch of text are merged side by side, and their tokens are
+remembered up to a fixed number of words.
 
 The decoder is a state machine too: it takes token ids in any portions and
 returns text as soon as its bytes are complete.
@@ -30,10 +31,13 @@ from postwave.llm.words import text_slices
 
 MOST_WORDS = 500_000
 _STRETCH = 1 << 18
+_LONG = 100
+_FRAME = np.array([ord(" "), ord("\n")], np.uint32)
 
 #: Finds characters other than Latin without combining marks and common
-#: punctuation; without them, normalising is no more than lower case.
-_OTHER = re.compile("[^\x00-\x1b\x20-\u012f\u0131-\u024f\u2010-\u2027\u20ac]")
+#: punctuation; without them, normalising is no more than lower case, and ASCII
+#: characters are their own byte letters.
+_OTHER = re.compile("[^\t-\r\x20-\x7e\x80-\u012f\u0131-\u024f\u2010-\u2027\u20ac]")
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -87,17 +91,20 @@ class Bpe:
         first = ((parsed.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
         self._pattern = regex.compile(first["pattern"]["Regex"]) if first.get("type") == "Split" and first["invert"] else None
         self._byte_letters = byte_letters()
+        self._line_codes = np.array([b if b in b" \n" else ord(self._byte_letters[b]) for b in range(256)], np.uint32)
+        self._pattern_or_space = self._pattern and regex.compile(f"{self._pattern.pattern}| ")
+        self._side_by_side = _SideBySide(self.ids, self.suffix, self._ranks, self._made)
 
-    def chunks(self, text: str) -> Iterator[list[str]]:
+    def chunks(self, text: str) -> Iterator[list[str] | str]:
         """Lists of parts of a text that are encoded independently, a stretch at a time.
 
         They are what white space parts, or single words where the tokenizer
-        keeps white space.  A special token in the text is a part of its own.
+        keeps white space.  A special token in the text comes alone, as a string.
         """
         parts = self._special.split(text) if self._special and "<" in text else [text]
         for k, part in enumerate(parts):
             if k % 2:
-                yield [part]
+                yield part
             elif not self._drops_space:
                 yield [part]
             else:
@@ -114,6 +121,21 @@ class Bpe:
         found = self._pattern.findall(chunk)
         return found if chunk.isascii() else [w.encode().decode("latin-1").translate(self._byte_letters) for w in found]
 
+    def encode_chunks(self, chunks: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of distinct short chunks, each packed as an array of 32-bit integers."""
+        plain, others = sorted(chunks, key=len), []
+        if self._pattern is None or _OTHER.search(" ".join(plain)):
+            others = [c for c in plain if self._pattern is None or _OTHER.search(c)]
+            plain = sorted(set(plain).difference(others), key=len)
+        packed = {}
+        if plain:
+            lines = "\n".join(self._pattern_or_space.findall(" ".join(plain)))
+            packed |= zip(plain, self._side_by_side.merge(self._line_codes[np.frombuffer(lines.encode(), np.uint8)]))
+        if others:
+            lines = "\n \n".join("\n".join(self.words(chunk)) for chunk in others)
+            packed |= zip(others, self._side_by_side.merge(np.frombuffer(lines.encode("utf-32-le"), np.uint32)))
+        return packed
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in byte letters."""
         return [i for settled in self.stream_word(word) for i in settled]
@@ -156,6 +178,70 @@ class Bpe:
         return parts
 
 
+class _SideBySide:
+    """Merges many words at once: each round makes the next merge of every word that has one."""
+
+    def __init__(self, ids: dict[str, int], suffix: str, ranks: dict[int, int], made: list[int]):
+        self._word_end = max(ids.values()) + 1  # no merge has these two
+        self._chunk_end = self._word_end + 1
+        letters = [t for t in ids if len(t) == 1]
+        self._letters = np.full(max(map(ord, [*letters, " "])) + 2, -1)
+        for letter in letters:
+            self._letters[ord(letter)] = ids[letter]
+        self._last_letters = np.full_like(self._letters, -1)
+        for letter in letters:
+            self._last_letters[ord(letter)] = ids.get(letter + suffix, -1)
+        for table in self._letters, self._last_letters:
+            table[ord("\n")], table[ord(" ")] = self._word_end, self._chunk_end
+        pairs = np.fromiter(ranks, np.int64, len(ranks))
+        order = np.argsort(pairs)
+        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self._ranks = np.append(np.fromiter(ranks.values(), np.int64, len(ranks))[order], len(made))
+        self._made, self._never = np.array(made, np.int64), len(made) << 32
+
+    def _order(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Numbers by which pairs are merged: the earliest merge goes first, from the left."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._ranks[at] << 32, self._never) | place
+
+    def merge(self, lines: np.ndarray) -> list[bytes]:
+        """Packed ids of each chunk.
+
+        ``lines`` are the characters of a text with a word in byte letters on
+        each line, and a space on the line between two chunks.  With the longest
+        last, later rounds pass over few of them.
+        """
+        codes = np.concatenate([_FRAME, lines, _FRAME[::-1]])
+        codes = np.minimum(codes, len(self._letters) - 1)
+        parts = self._letters[codes]
+        last = np.flatnonzero(parts[1:] >= self._word_end)
+        parts[last] = self._last_letters[codes[last]]
+        parts = parts[parts >= 0]  # other letters vanish
+
+        place = np.arange(len(parts))
+        before, after = place - 1, place + 1
+        order = self._order(parts, np.append(parts[1:], self._chunk_end), place)
+        starts = np.flatnonzero(parts >= self._word_end)
+        while len(starts):
+            first = np.minimum.reduceat(order, starts)
+            going = first < self._never
+            starts, first = starts[going], first[going]
+            left, made = first & 0xFFFFFFFF, self._made[first >> 32]
+            right, previous = after[left], before[left]
+            following = after[right]
+            parts[left], parts[right] = made, -1
+            after[left], before[following] = following, left
+            order[right] = self._never
+            order[left] = self._order(made, parts[following], left)
+            order[previous] = self._order(parts[previous], made, previous)
+
+        parts = parts[(parts >= 0) & (parts != self._word_end)]
+        ends = (np.flatnonzero(parts == self._chunk_end) * 4).tolist()
+        packed = parts.astype(np.int32).tobytes()
+        return [packed[start + 4:end] for start, end in zip(ends, ends[1:])]
+
+
 def _stretches(text: str) -> Iterator[str]:
     """Cut a long text behind spaces, which no word contains."""
     start = 0
@@ -223,34 +309,70 @@ class Remembered(dict):
 
     def __missing__(self, text: str) -> bytes:
         packed = self._encode(text)
-        if len(text) < 100:
-            if len(self) >= MOST_WORDS:
-                self.clear()
+        if len(text) < _LONG:
+            self.make_room()
             self[text] = packed
         return packed
 
+    def make_room(self) -> None:
+        if len(self) >= MOST_WORDS:
+            self.clear()
+
 
-def text_encoder(bpe: Bpe, encode_word: Callable[[str], list[int]], kind: str) -> Callable[[str | None], bytes]:
+class TextEncoder:
     """A function from whole texts to their ids, packed as an array of type ``kind``."""
-    words = Remembered(lambda word: array(kind, encode_word(word)).tobytes())
 
-    def encode_chunk(chunk: str) -> bytes:
-        if chunk in bpe.special:
-            return array(kind, [bpe.special[chunk]]).tobytes()
-        return b"".join(map(words.__getitem__, bpe.words(chunk)))
+    def __init__(self, bpe: Bpe, encode_word: Callable[[str], list[int]], kind: str):
+        words = Remembered(lambda word: array(kind, encode_word(word)).tobytes())
+        self._bpe = bpe
+        self._special = {text: array(kind, [i]).tobytes() for text, i in bpe.special.items()}
+        self._chunks = Remembered(lambda chunk: b"".join(map(words.__getitem__, bpe.words(chunk))))
 
-    chunks = Remembered(encode_chunk)
-    return lambda text: b"".join(b"".join(map(chunks.__getitem__, part)) for part in bpe.chunks(text or ""))
+    def __call__(self, text: str | None) -> bytes:
+        return b"".join(map(self._encode_part, self._bpe.chunks(text or "")))
 
+    def _encode_part(self, part: list[str] | str) -> bytes:
+        return self._special[part] if isinstance(part, str) else b"".join(map(self._chunks.__getitem__, part))
 
-def streaming_encoder(spec: str) -> Callable[[str | None], bytes]:
-    """``text_encoder`` with this module's own merging.
 
-    Each task makes its own: reading the file takes a fraction of a second, and
-    what it remembers must not fill the worker's memory in later tasks.
+class StreamingEncoder(TextEncoder):
+    """``TextEncoder`` with this module's own merging, which is fastest for many texts at once."""
+
+    def __init__(self, bpe: Bpe):
+        super().__init__(bpe, bpe.encode_word, "i")
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        found: list[list[bytes]] = []
+        waiting: list[tuple[list[bytes], list[str] | str]] = []
+        letters = 0
+        for text in texts:
+            found.append([])
+            for part in self._bpe.chunks(text or ""):
+                waiting.append((found[-1], part))
+                letters += min(len(text or ""), _STRETCH)
+                if letters >= _STRETCH:
+                    self._encode_parts(waiting)
+                    waiting, letters = [], 0
+        self._encode_parts(waiting)
+        return [b"".join(ids) for ids in found]
+
+    def _encode_parts(self, waiting: list[tuple[list[bytes], list[str] | str]]) -> None:
+        """Add the ids of each part to its text's; short chunks not met before are merged together."""
+        self._chunks.make_room()
+        met = set().union(*(part for _, part in waiting if not isinstance(part, str)))
+        self._chunks |= self._bpe.encode_chunks(c for c in met if c not in self._chunks and len(c) < _LONG)
+        for ids, part in waiting:
+            ids.append(self._encode_part(part))
+
+
+def streaming_encoder(spec: str) -> StreamingEncoder:
+    """An encoder of one's own for each task.
+
+    Reading the file takes a fraction of a second, and what an encoder remembers
+    must not fill the worker's memory in later tasks.
     """
-    bpe = Bpe(spec)
-    return text_encoder(bpe, bpe.encode_word, "i")
+    return StreamingEncoder(Bpe(spec))
 
 
 def encode(docs: DataFrame, spec: str) -> DataFrame:
@@ -260,9 +382,9 @@ def encode(docs: DataFrame, spec: str) -> DataFrame:
     rows repeat as in ``docs``.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = streaming_encoder(spec)
+        encoder = streaming_encoder(spec)
         for part in text_slices(batches, 1 << 20):
-            found = [encode_text(text) for text in part.column("text").to_pylist()]
+            found = encoder.encode(part.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, found)]) // 4
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], names=["doc_id", "token_ids"])

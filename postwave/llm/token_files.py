@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postwave.llm.bpe import load, text_encoder
+from postwave.llm.bpe import TextEncoder, load
 from postwave.llm.words import text_slices
 
 SEQUENCE_LENGTH = 2048
@@ -40,10 +40,10 @@ class TokenFile(NamedTuple):
 
 
 @functools.lru_cache(maxsize=2)
-def _library_encoder(spec: str, kind: str) -> Callable[[str | None], bytes]:
+def _library_encoder(spec: str, kind: str) -> TextEncoder:
     """Whole texts to packed ids; the tokenizers library encodes each word once per worker."""
     model = Tokenizer.from_str(spec).model
-    return text_encoder(load(spec), lambda word: [t.id for t in model.tokenize(word)], kind)
+    return TextEncoder(load(spec), lambda word: [t.id for t in model.tokenize(word)], kind)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:

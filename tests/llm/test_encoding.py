@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from postwave.llm.bpe import Decoder, decode, encode, load, read_spec, streaming_encoder
+from postwave.llm.bpe import Bpe, Decoder, TextEncoder, decode, encode, load, read_spec, streaming_encoder
 from postwave.llm.chat import render_perspectives
 from postwave.llm.fingerprints import compare_with_edits, containment, distinct_shingles, merge, resemblance, sketches
 from postwave.llm.token_files import read_documents, read_sequence, write_token_files
@@ -44,6 +44,33 @@ def test_encoder_and_decoder_equal_the_library(name):
         assert "".join(portions) + machine.finish() == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_many_texts_at_once_equal_the_library(name):
+    spec = _spec(name)
+    library, texts = Tokenizer.from_str(spec), [*_texts(), *_texts()[::-1], "a b " * 200_000 + "end"]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    found = streaming_encoder(spec).encode([None, *texts])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [[], *expected]
+
+
+def test_short_new_words_are_not_merged_one_by_one(monkeypatch):
+    spec, texts = _spec("word_bpe_49k.json"), ["Some words, some Ünknown", "", "слова words"]
+    monkeypatch.delattr(Bpe, "_merge")
+    found = streaming_encoder(spec).encode(texts)
+    expected = [t.ids for t in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == expected
+
+
+@pytest.mark.parametrize("text", ["a\x01b", "\x00", "x \x7f", "a <|ENDOFTEXT|> b", "<|EndOfText|><|endoftext|>"])
+def test_control_characters_and_names_of_special_tokens_in_capitals(text):
+    spec = _spec("word_bpe_49k.json")
+    library, bpe = Tokenizer.from_str(spec), load(spec)
+    expected = library.encode(text, add_special_tokens=False).ids
+    encoder = streaming_encoder(spec)
+    for ids in encoder.encode([text])[0], encoder(text), TextEncoder(bpe, bpe.encode_word, "i")(text):
+        assert np.frombuffer(ids, np.int32).tolist() == expected
+
+
 def test_an_encoder_leaves_no_words_behind():
     encode_text = streaming_encoder(_spec("word_bpe_49k.json"))
     assert encode_text("some words")
