@@ -5,9 +5,10 @@
    such a shingle are compared.  Shingles that many documents share come last
    in the order, which keeps the meetings small.
 2. Where sets meet, all are first compared with one of them, the hub.  This
-   joins large groups of copies without comparing all their pairs.
+   joins large groups of copies without comparing all their pairs.  Texts are
+   sent only for pairs whose hashed bitmaps allow the similarity.
 3. Sets that meet but are still in different groups are laid out in tiles by
-   size.  Within a tile, hashed bitmaps bound each pair's overlap from above,
+   size.  Within a tile, bitmaps bound each pair's overlap from above,
    and pairs that pass are intersected exactly.  Sets that meet at many
    shingles are compared at the first of them.
 """
@@ -29,7 +30,7 @@ from postwave.session import checkpoint_root, run_folder
 
 PERCENT = 75
 #: Shingles found in this many documents among some millions count as shared by many.
-_OFTEN, _COUNTED = 8, 1 << 23
+_OFTEN, _COUNTED = 6, 1 << 23
 _BITMAP_BITS = 24
 #: Sets that one task compares with a hub or with each other at a time.
 _TILE = 1000
@@ -58,7 +59,7 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     down to twice as many: chance evens out over more bits.
     """
     length = int(len(shingles)).bit_length()
-    bits = np.zeros(max(64, min(8 << length, 2048), 2 << length), dtype=bool)
+    bits = np.zeros(max(64, min(8 << length, 1024), 2 << length), dtype=bool)
     bits[shingles & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little")
 
@@ -188,8 +189,8 @@ def _meetings(firsts: DataFrame) -> DataFrame:
                   .mapInArrow(meet, "shingle long, set_id long, n int, hub long, hub_n int"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` of set ids that are alike, by exact intersection.
+def _places(pairs: DataFrame) -> DataFrame:
+    """``a, tile, set_id``: where the sets of ``pairs(a, b)`` are compared.
 
     Every ``a`` goes with up to a tile of its partners to one place, so only
     sets in question are sent and a popular ``a`` is spread over many tasks.
@@ -197,7 +198,33 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) ->
     spread = pairs.groupBy("a").agg((1 + F.floor(F.count("*") / _TILE)).cast("int").alias("tiles"))
     partners = pairs.join(spread, "a").select("a", F.pmod(F.xxhash64("b"), "tiles").cast("int").alias("tile"), F.col("b").alias("set_id"))
     hubs = spread.select("a", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("a").alias("set_id"))
-    routes = partners.union(hubs).join(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").checkpoint()
+    return partners.union(hubs)
+
+
+def _possible_links(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` of set ids whose sizes and bitmaps allow the similarity."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub_n, hub_bits = 0, b""
+        for batch in batches:
+            left, right = [], []
+            for a, key, n, bits in zip(*(batch.column(c).to_pylist() for c in ("a", "set_id", "n", "bits"))):
+                if a == key:
+                    hub_n, hub_bits = n, bits
+                    continue
+                shared = most_overlap(np.array([hub_n, n]), [np.frombuffer(b, np.uint8) for b in (hub_bits, bits)])[0, 1]
+                if 100 * shared >= percent * (hub_n + n - shared):
+                    left.append(a)
+                    right.append(key)
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+    return (_places(pairs).join(sketches, "set_id").select("a", "tile", "set_id", "n", "bits")
+            .repartition("a", "tile").sortWithinPartitions("a", "tile", F.col("a") != F.col("set_id"))
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` of set ids that are alike, by exact intersection."""
+    routes = _places(pairs).join(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").checkpoint()
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, held = None, np.empty(0, np.uint64)
@@ -230,8 +257,9 @@ def _open_meetings(meetings: DataFrame, groups: DataFrame, percent: int) -> Data
     Hubs are left out, as they have been compared with all that they meet.
     """
     size = _size_band(percent)
-    members = (meetings.join(groups, F.col("set_id") == F.col("node"), "left")
-                       .select("shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
+    # dealt by shingle once, for both the counts and the join below
+    members = (meetings.where("shingle IS NOT NULL").join(groups, F.col("set_id") == F.col("node"), "left")
+                       .select("shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component")).repartition("shingle"))
     bands = (members.withColumn("band", F.explode(F.array(size, size + 1))).groupBy("shingle", "band").agg(
                  F.count("*").alias("count"), F.sum(F.xxhash64("set_id", "band").cast("decimal(38,0)")).alias("who"),
                  F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high"))
@@ -260,7 +288,7 @@ def _met_before(shingle: int, found: list[np.ndarray]) -> np.ndarray:
     return held @ held.T > 0
 
 
-def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _candidates_between(sketches: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of sets that meet in different groups and whose sizes and bitmaps allow a link."""
     # what fits one tile needs no bands
     size = _size_band(percent)
@@ -275,13 +303,7 @@ def _candidates_between(docs: DataFrame, members: DataFrame, percent: int) -> Da
 
     wanted = members.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("shingle")), 1, _REMEMBERED).alias("met"))
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            found = [s for s in shingle_sets(part.column("text")) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.int64()),
-                                              pa.array([bitmap(s).tobytes() for s in found], pa.binary())], names=["set_id", "bits"])
-
-    bitmaps = join_small(docs.select("text").mapInArrow(draw, "set_id long, bits binary"), wanted, "set_id").dropDuplicates(["set_id"])
+    bitmaps = sketches.select("set_id", "bits").join(wanted, "set_id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_tiles(batches):
@@ -352,21 +374,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             found = list(shingle_sets(part.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([set_key(s) if len(s) else None for s in found], pa.int64()),
-                 pa.array(list(map(len, found)), pa.int64())], names=["doc_id", "set_id", "n_shingles"])
+                 pa.array(list(map(len, found)), pa.int64()), pa.array([bitmap(s).tobytes() if len(s) else None for s in found], pa.binary())],
+                names=["doc_id", "set_id", "n_shingles", "bits"])
 
     folder = run_folder(spark, "near_duplicates")
-    docs.mapInArrow(measure, f"doc_id {kind}, set_id long, n_shingles long").write.parquet(f"{folder}/sets")
+    docs.mapInArrow(measure, f"doc_id {kind}, set_id long, n_shingles long, bits binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     _meetings(_first_shingles(known, percent)).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     named = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
+    sketches = named.select("set_id", F.col("n_shingles").alias("n"), "bits").dropDuplicates(["set_id"])
     to_hubs = meetings.where(_in_size("n", "hub_n", percent)).select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    groups = connected_components(_links(known, named, to_hubs, percent))
+    possible = _possible_links(sketches, to_hubs, percent).checkpoint()
+    groups = connected_components(_links(known, named, possible, percent))
     members = _open_meetings(meetings, groups, percent)
     if not members.isEmpty():
-        between = _candidates_between(known, members, percent).checkpoint()
+        between = _candidates_between(sketches, members, percent).checkpoint()
         groups = connected_components(_links(known, named, between, percent).union(groups.select("node", "component")))
 
     group = F.coalesce("component", "set_id")

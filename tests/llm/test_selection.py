@@ -133,6 +133,23 @@ def test_near_duplicates_equal_brute_force(spark, odd, tile, monkeypatch):
     assert got == _components_by_hand(texts)
 
 
+def test_texts_are_compared_only_where_a_link_is_possible(spark, monkeypatch):
+    compared = []
+
+    def links(docs, sets, pairs, percent, exact=similarity_join._links):
+        compared.append(pairs.count())
+        return exact(docs, sets, pairs, percent)
+
+    monkeypatch.setattr(similarity_join, "_links", links)
+    rnd = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{passage} " + " ".join(f"w{rnd.randrange(10**6)}" for _ in range(120)) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(_docs(spark, texts)).collect()}
+    assert got == {i: i % 30 for i in range(31)}
+    assert sum(compared) <= 1
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     got = Counter(tuple(r) for r in near_duplicates(odd).collect())
     assert got == Counter([(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (None, 1, None), (5, 1, 5), (6, 1, 6)])
