combined_stream: shuffle only the tag counts that can be ranked

Symptom: combined_stream shuffled over twenty times the size of the statuses it read, most of it to rank hashtags every second.
Evidence: each tag's count was copied to every two-minute block of its hour and shuffled four times by block and tag, mostly for tags far below the top ten.
Fix: pane counts are shuffled by tag once; a floor per block drops counts that ten tags always exceed or equal before the rest is shuffled by block and ranked there. Only the window ends that a micro-batch stores are ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1970 -> 1570 s, shuffle 7.03 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.14 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4870 -> 4125 s, shuffle 29.01 -> 18.50 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 12.37 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 513 -> 513 MB; with hot keys, at 1 GB of input CPU 1891 -> 1413 s, shuffle 7.03 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.functions.text import jvm_trim, space_pieces
+from postwave.operators.joins import DEFAULT_BROADCAST_ROWS
 
 MICROS = 1_000_000
 # Blocks of window ends per window size in which fine slides are ranked.
@@ -124,11 +125,11 @@ def sliding_top_k(events: DataFrame, time_col: str, size_s: int, slide_s: int, k
     2. turn pane counts into +cnt / -cnt changes at the window ends where the
        pane enters and leaves, and take a running sum per key: each key's
        count is then constant over intervals of window ends;
-    3. in every block of window ends, drop the keys whose counts stay below
-       what ``k`` others always have;
-    4. rank the rest only at change points (window ends where one of their
-       counts changes, plus the start of every block), joining intervals to
-       the change points they cover through an equi-join on the block number;
+    3. in every block of window ends, drop the counts below what ``k`` keys
+       always have;
+    4. rank the rest only at change points (window ends where one of these
+       counts begins or stops), joining intervals to the change points they
+       cover through an equi-join on the block number;
     5. a ranking holds until the next change point, so each ranked row is
        expanded over the window ends it stays valid for.
 
@@ -158,60 +159,74 @@ def each_window_end(rankings: DataFrame, slide_s: int) -> DataFrame:
                     .select(window_end(F.col("_end"), slide_s).alias("window_end"), *rest))
 
 
-def _can_rank(covered: DataFrame, block: int, k: int) -> DataFrame:
-    """Keep the keys that can be among the first ``k`` somewhere in a block of window ends.
+def _counts_over_time(panes: DataFrame, span: int) -> DataFrame:
+    """``_key, _start, _stop, _cnt``: a key occurs ``_cnt`` times in the ``span``
+    panes before each end from ``_start`` to before ``_stop``.
 
-    A key's counts in a block lie between a lower bound, 0 where it is missing
-    for a while, and an upper one.  At every end of the block ``k`` keys have
-    at least the ``k``-th greatest lower bound, so a key that stays below it is
-    never ranked.
+    Changes at the same end need no grouping: each has their sum, and all but
+    the last of them stop where they start, so they are dropped.
     """
-    begin, end = F.col("_bucket") * block, (F.col("_bucket") + 1) * block
-    ends = F.least("_stop", end) - F.greatest("_start", begin)
-    bounds = covered.groupBy("_bucket", "_key").agg(
-        F.max("_cnt").alias("_upper"), F.when(F.sum(ends) == block, F.min("_cnt")).otherwise(0).alias("_lower"))
-    floor = top_k(bounds.where("_lower > 0"), ["_bucket"], k, [F.col("_lower").desc(), F.col("_key")], "_n").where(F.col("_n") == k)
-    able = (bounds.join(floor.select("_bucket", F.col("_lower").alias("_floor")), "_bucket", "left")
-                  .where(F.col("_floor").isNull() | (F.col("_upper") >= F.col("_floor"))))
-    return covered.join(able.select("_bucket", "_key"), ["_bucket", "_key"], "left_semi")
+    changes = panes.select("_key", F.explode(F.array(
+        F.struct((F.col("_pane") + 1).alias("_start"), F.col("_cnt").alias("_d")),
+        F.struct((F.col("_pane") + 1 + span).alias("_start"), (-F.col("_cnt")).alias("_d")))).alias("_c")).select("_key", "_c.*")
+    per_key = Window.partitionBy("_key").orderBy("_start")
+    return (changes.select("_key", "_start", F.lead("_start").over(per_key).alias("_stop"), F.sum("_d").over(per_key).alias("_cnt"))
+                   .where("_cnt > 0 AND _start < _stop"))
 
 
-def rankings_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: str = "tag") -> DataFrame:
+def _floors(panes: DataFrame, span: int, block: int, k: int) -> DataFrame:
+    """``_bucket, _floor``: a count that ``k`` keys have at every end of a block
+    of window ends, for the blocks where that many keys occur throughout.
+
+    The windows of a block have most panes in common.  Keys are counted in the
+    common panes, and only the number of keys with each count is shuffled.
+    """
+    common = _counts_over_time(panes.withColumn("_pane", F.floor(F.col("_pane") / block)), (span + 1) // block - 1)
+    counts = (common.select(F.explode(F.sequence("_start", F.col("_stop") - 1)).alias("_bucket"), "_cnt")
+                    .groupBy("_bucket", "_cnt").agg(F.count(F.lit(1)).alias("_keys")))
+    from_top = Window.partitionBy("_bucket").orderBy(F.col("_cnt").desc())
+    return (counts.withColumn("_keys", F.sum("_keys").over(from_top)).where(F.col("_keys") >= k)
+                  .groupBy("_bucket").agg(F.max("_cnt").alias("_floor")))
+
+
+def rankings_from_panes(panes: DataFrame, size_s: int, slide_s: int, k: int, key: str = "tag",
+                        ends: tuple[int, int] | None = None) -> DataFrame:
     """The top ``k`` of every window as ``first_end, next_end, rank, <key>, cnt``:
     a ranking holds for the window ends, in slides since the epoch, from
     ``first_end`` to before ``next_end``.  Neighbouring rows may hold the same
-    ranking."""
+    ranking.  ``ends`` names the first and last window end to rank; without it
+    all are ranked."""
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     span = size_s // slide_s
-    panes = panes.select(F.col("pane").alias("_pane"), "_key", F.col("cnt").alias("_cnt"))
-    changes = (panes.select("_key", F.explode(F.array(
-                        F.struct((F.col("_pane") + 1).alias("_idx"), F.col("_cnt").alias("_d")),
-                        F.struct((F.col("_pane") + 1 + span).alias("_idx"), (-F.col("_cnt")).alias("_d")),
-                    )).alias("_c"))
-                    .groupBy("_key", F.col("_c._idx").alias("_idx")).agg(F.sum("_c._d").alias("_d"))
-                    .where(F.col("_d") != 0))
-    per_key = Window.partitionBy("_key").orderBy("_idx")
-    intervals = (changes
-                 .withColumn("_cnt", F.sum("_d").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
-                 .withColumn("_stop", F.lead("_idx").over(per_key))
-                 .where(F.col("_cnt") > 0)
-                 .select("_key", F.col("_idx").alias("_start"), "_stop", "_cnt"))
-
     # Window ends are ranked in blocks: no ranking is carried from one block
     # into the next, and short blocks spread an hour's tags over many join keys.
     block = max(1, span // BLOCKS_PER_WINDOW)
-    covered = _can_rank(intervals.select("*", F.explode(F.sequence(
-        F.floor(F.col("_start") / block), F.floor((F.col("_stop") - 1) / block))).alias("_bucket")), block, k)
-
-    # Rankings change where the count of a key that can be ranked does, or at the start of a block.
+    # One shuffle by key serves the counts and the floors.
+    panes = (panes.where("_key IS NOT NULL").select("_key", F.col("pane").alias("_pane"), F.col("cnt").alias("_cnt"))
+                  .repartition("_key"))
+    intervals, floors = _counts_over_time(panes, span), _floors(panes, span, block, k)
+    if ends is not None:
+        first, last = ends
+        intervals = (intervals.withColumn("_start", F.greatest("_start", F.lit(first)))
+                              .withColumn("_stop", F.least("_stop", F.lit(last + 1))).where("_start < _stop"))
+        floors = floors.where(F.col("_bucket").between(first // block, last // block))
+        # There is a row per block, so their number follows from the time ranked alone.
+        if (last - first) // block < DEFAULT_BROADCAST_ROWS:
+            floors = F.broadcast(floors)
+
+    # A count below its block's floor is never ranked.
     begin = F.col("_bucket") * block
-    points = covered.select("_bucket", F.explode(F.array(
-        begin, F.greatest("_start", begin), F.least("_stop", begin + block))).alias("_idx")).where(F.col("_idx") < begin + block).distinct()
+    able = (intervals.select("*", F.explode(F.sequence(F.floor(F.col("_start") / block), F.floor((F.col("_stop") - 1) / block))).alias("_bucket"))
+                     .join(floors, "_bucket", "left").where("_floor IS NULL OR _cnt >= _floor")
+                     .select("_bucket", "_key", "_cnt", F.greatest("_start", begin).alias("_start"), F.least("_stop", begin + block).alias("_stop")))
+
+    # Rankings change only where one of the remaining counts begins or stops.
+    points = able.select("_bucket", F.explode(F.array("_start", "_stop")).alias("_idx")).where(F.col("_idx") < begin + block).distinct()
     in_bucket = Window.partitionBy("_bucket").orderBy("_idx")
     points = points.withColumn("_next", F.coalesce(F.lead("_idx").over(in_bucket), begin + block))
-    active = (covered.join(points, "_bucket")
-                     .where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_stop"))))
-    best = top_k(active.select("_idx", "_next", "_key", "_cnt"), ["_idx"], k, [F.col("_cnt").desc(), F.col("_key").asc()], rank_col="rank")
+    active = able.join(points, "_bucket").where((F.col("_idx") >= F.col("_start")) & (F.col("_idx") < F.col("_stop")))
+    # Grouping by the block too lets its rows be ranked where they were joined.
+    best = top_k(active, ["_bucket", "_idx"], k, [F.col("_cnt").desc(), F.col("_key").asc()], rank_col="rank")
     return best.select(F.col("_idx").alias("first_end"), F.col("_next").alias("next_end"), F.col("rank").cast("int").alias("rank"),
                        F.col("_key").alias(key), F.col("_cnt").cast("long").alias("cnt"))

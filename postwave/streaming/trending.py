@@ -91,11 +91,10 @@ class Leaderboard:
     def _rank(self, panes: DataFrame, first: int, last: int, batch_id: int) -> DataFrame:
         """Store and return the rankings of the ends from ``first`` to ``last``."""
         panes = panes.where(F.col("pane").between(first - self._span, last - 1)).withColumnRenamed("tag", "_key")
-        first_end = F.greatest("first_end", F.lit(first))
-        found = rankings_from_panes(panes, self.size_s, self.slide_s, self.k).select(
-            F.floor(first_end * self.slide_s / HOUR).alias("hour"), first_end.alias("first_end"),
-            F.least("next_end", F.lit(last + 1)).alias("next_end"), "rank", "tag", "cnt", F.lit(first).cast("long").alias("since"))
-        _overwrite(found.where("first_end < next_end"), f"{self.output}/rankings", batch_id)
+        found = rankings_from_panes(panes, self.size_s, self.slide_s, self.k, ends=(first, last)).select(
+            F.floor(F.col("first_end") * self.slide_s / HOUR).alias("hour"), "first_end", "next_end", "rank", "tag", "cnt",
+            F.lit(first).cast("long").alias("since"))
+        _overwrite(found, f"{self.output}/rankings", batch_id)
         return self.spark.read.parquet(f"{self.output}/rankings/batch_id={batch_id}")
 
     def rankings(self) -> DataFrame:
