trending_hashtags_stream: read stored rankings without shuffling them

Symptom: reading the leaderboard of every refresh shuffled all stored rankings before expanding them.
Evidence: they were joined by shuffle with the list of micro-batches, which has one row per batch and hour.
Fix: the list is counted and sent to the tasks while it has at most 200,000 rows; a longer one is joined by shuffle as before. Reading a single refresh looks at the batches of its hour only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 764 s, shuffle 4.19 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2573 -> 1691 s, shuffle 15.98 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.45 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1158 -> 777 s, shuffle 4.19 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -17,11 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwave.operators.feed import leaderboard_line
 from postwave.operators.hashtags import each_window_end, hashtags, pane_counts, rankings_from_panes, window_end
+from postwave.operators.joins import join_small
 from postwave.operators.statuses import language_filter
 from postwave.sources.tables import read_if_written
 from postwave.streaming.source import mark_new_statuses, new_statuses, status_stream
 
 HOUR = 3600
+# Most batches, counted in every hour they ranked, that are sent to each task that reads rankings.
+MAX_BATCHES = 200_000
 
 
 def _overwrite(df: DataFrame, location: str, batch_id: int) -> None:
@@ -97,15 +100,19 @@ class Leaderboard:
         _overwrite(found, f"{self.output}/rankings", batch_id)
         return self.spark.read.parquet(f"{self.output}/rankings/batch_id={batch_id}")
 
-    def rankings(self) -> DataFrame:
+    def rankings(self, hour: int | None = None) -> DataFrame:
         """``hour, first_end, next_end, rank, tag, cnt``, each window end as the
-        last batch that ranked it left it."""
+        last batch that ranked it left it; of one ``hour`` since the epoch if given."""
         stored = self.spark.read.parquet(f"{self.output}/rankings")
+        if hour is not None:
+            stored = stored.where(F.col("hour") == hour)
         later = Window.partitionBy("hour").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
         batches = (stored.groupBy("hour", "batch_id").agg(F.min("since").alias("since"))
                          .select("hour", "batch_id", F.min("since").over(later).alias("_until")))
-        return (stored.join(batches, ["hour", "batch_id"]).withColumn("next_end", F.least("next_end", "_until"))
-                      .where("first_end < next_end").select("hour", "first_end", "next_end", "rank", "tag", "cnt"))
+        # A row per batch and hour, however many tags were ranked: rankings are shuffled only if these are many.
+        return (join_small(stored, batches, ["hour", "batch_id"], max_rows=MAX_BATCHES)
+                .withColumn("next_end", F.least("next_end", "_until"))
+                .where("first_end < next_end").select("hour", "first_end", "next_end", "rank", "tag", "cnt"))
 
     def refreshes(self) -> DataFrame:
         """``window_end, rank, tag, cnt`` of every stored refresh."""
@@ -116,7 +123,7 @@ class Leaderboard:
         if moment.tzinfo is None:
             moment = moment.replace(tzinfo=timezone.utc)
         end = int(moment.timestamp() // self.slide_s)
-        found = self.rankings().where(F.col("hour") == end * self.slide_s // HOUR)
+        found = self.rankings(hour=end * self.slide_s // HOUR)
         return found.where((F.col("first_end") <= end) & (F.col("next_end") > end)).select("rank", "tag", "cnt")
 
     def stints(self) -> DataFrame:

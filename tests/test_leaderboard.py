@@ -68,3 +68,16 @@ def test_refreshes_and_stints_equal_counting(spark, workdir, order):
     assert sorted(map(tuple, board.stints().collect())) == _stints(want)
     moment = START + timedelta(seconds=100)
     assert [(r.tag, r.cnt) for r in board.at(moment).orderBy("rank").collect()] == want[moment]
+
+
+def test_reading_refreshes_does_not_shuffle_rankings(spark, workdir):
+    board = trending.Leaderboard(spark, workdir, size_s=SIZE, slide_s=1, k=3)
+    for batch in range(2):
+        rows = [(i, START + timedelta(seconds=30 * batch + i), f"#a #b{i % 3}") for i in range(30)]
+        board.add(spark.createDataFrame(rows, "status_id long, received_at timestamp, text string"), batch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with rankings too large to send
+    try:
+        plan = board.refreshes()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
